@@ -84,7 +84,7 @@ def branch_month_minutes(
     rules: MartRules = DEFAULT_RULES,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """(branch_id, year, month, minutes, timesheets) over valid timesheets of non-NULL branches."""
+    """(branch_id, year, month, minutes) over valid timesheets of employees with a branch."""
     dim = _employee_dim(employees)
     ts = timesheets.select("employee_id", "date", "checkin", "checkout").where(F.col("employee_id").isNotNull())
     small_dim = has_at_most(dim, max_broadcast_rows)
@@ -131,17 +131,39 @@ def _ratio(salary: str, minutes: str):
     return F.when(F.col(minutes) > 0, F.col(salary) / hours).otherwise(F.col(salary).cast("double"))
 
 
-def cost_per_hour(employees: DataFrame, timesheets: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+def cost_per_hour(
+    employees: DataFrame,
+    timesheets: DataFrame,
+    rules: MartRules = DEFAULT_RULES,
+    bounds: DataFrame | None = None,
+    months: DataFrame | None = None,
+) -> DataFrame:
     """The mart: one row per (branch_id, year, month) with a valid timesheet.
 
     ``total_salary_per_month`` is the branch's payroll in the month,
     ``total_hours_per_branch`` the valid minutes summed and divided by 60, and
     ``cost_per_hour`` their ratio, or the payroll itself when hours are 0.
+
+    ``bounds`` overrides the calendar (by default taken from ``timesheets``).
+    ``months`` (a column ``month_start``) restricts the work to those months:
+    only timesheets dated in them are read and only their payroll is built,
+    which is how a refresh recomputes just the months a batch touched.
     """
     emp = employees.select("employee_id", "branch_id", "salary", "join_date", "resign_date")
-    bounds = date_bounds(timesheets.select("date"))
-    hours = branch_month_minutes(emp, timesheets, rules)
+    if bounds is None:
+        bounds = date_bounds(timesheets.select("date"))
+    ts = timesheets
+    if months is not None:
+        # One row per calendar month at most, so the month list is broadcast.
+        wanted = F.broadcast(months.select("month_start").distinct())
+        ts = ts.withColumn("month_start", F.trunc("date", "month")).join(wanted, "month_start", "left_semi")
+    hours = branch_month_minutes(emp, ts, rules)
     payroll = branch_monthly_salary(emp, bounds).where(F.col("branch_id").isNotNull())
+    if months is not None:
+        wanted = F.broadcast(
+            months.select(F.year("month_start").alias("year"), F.month("month_start").alias("month")).distinct()
+        )
+        payroll = payroll.join(wanted, ["year", "month"], "left_semi")
     how = "right" if rules.keep_idle_months else "inner"
     joined = hours.join(payroll, MART_KEY, how).withColumn("minutes", F.coalesce(F.col("minutes"), F.lit(0)))
     return joined.select(
