@@ -2,7 +2,7 @@
 
 import pytest
 
-from shiftledger.plans import change_jobs, mart_jobs, snapshot_jobs
+from shiftledger.plans import change_jobs, file_jobs, history_jobs, mart_jobs, report_jobs, snapshot_jobs, sql_names
 from tests.helpers import assert_same_rows
 from tests.oracle import duck_rows
 
@@ -30,8 +30,52 @@ JOBS = {
     "upsert_timesheets": change_jobs.upsert_timesheets,
     "incremental_refresh": change_jobs.incremental_refresh,
     "refresh_affected_months": change_jobs.refresh_affected_months,
+    "classify_changes": change_jobs.classify_changes,
+    "new_records": change_jobs.new_records,
+    "changed_records": change_jobs.changed_records,
+    "change_summary": change_jobs.change_summary,
+    "keyed_update": change_jobs.keyed_update,
+    "table_append": change_jobs.table_append,
+    "incremental_noop": change_jobs.incremental_noop,
+    "mart_diff": change_jobs.mart_diff,
+    "raw_landing_replay": snapshot_jobs.raw_landing_replay,
+    "snapshot_vs_stored_mart": snapshot_jobs.snapshot_vs_stored_mart,
+    "headcount_by_branch_month": report_jobs.headcount_by_branch_month,
+    "branch_cost_trend": report_jobs.branch_cost_trend,
+    "branch_cost_rank": report_jobs.branch_cost_rank,
+    "top_cost_branch_months": report_jobs.top_cost_branch_months,
+    "cost_rollup": report_jobs.cost_rollup,
+    "employee_cost_per_hour": report_jobs.employee_cost_per_hour,
+    "weekend_work": report_jobs.weekend_work,
+    "checkin_hour_profile": report_jobs.checkin_hour_profile,
+    "work_streaks": report_jobs.work_streaks,
+    "absence_gaps": report_jobs.absence_gaps,
+    "branch_hours_per_head": report_jobs.branch_hours_per_head,
+    "orphan_timesheets": report_jobs.orphan_timesheets,
+    "employee_period_anomalies": report_jobs.employee_period_anomalies,
+    "overtime_minutes": report_jobs.overtime_minutes,
+    "punch_overlap_minutes": report_jobs.punch_overlap_minutes,
+    "timesheet_validation": report_jobs.timesheet_validation,
+    "redelivered_files": history_jobs.redelivered_files,
+    "key_version_counts": history_jobs.key_version_counts,
+    "employee_history": history_jobs.employee_history,
+    "salary_changes": history_jobs.salary_changes,
+    "branch_transfers": history_jobs.branch_transfers,
+    "late_arrivals": history_jobs.late_arrivals,
+    "timesheet_corrections": history_jobs.timesheet_corrections,
+    "csv_scan_employees": file_jobs.csv_scan_employees,
+    "csv_scan_timesheets": file_jobs.csv_scan_timesheets,
+    "dedup_csv_keep_last": file_jobs.dedup_csv_keep_last,
+    "ingest_landed_day": file_jobs.ingest_landed_day,
 }
 
+# Estimates whose reference SQL gives the exact value; checked with a tolerance below.
+APPROXIMATE = {"approx_distinct_workers"}
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(sql_names()) - APPROXIMATE <= set(JOBS)
+
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sf001, name):
@@ -39,3 +83,12 @@ def test_job_matches_reference_sql(spark, sf001, name):
     cols, expected = duck_rows(sf001, name)
     assert df.columns == cols
     assert_same_rows(df, expected)
+
+
+def test_approx_distinct_workers_within_bound(spark, sf001):
+    df = report_jobs.approx_distinct_workers(spark, sf001)
+    _, exact = duck_rows(sf001, "approx_distinct_workers")
+    got = {(r.year, r.month): r.workers for r in df.collect()}
+    assert set(got) == {(y, m) for y, m, _ in exact}
+    for y, m, n in exact:
+        assert abs(got[(y, m)] - n) <= 0.05 * n
