@@ -194,12 +194,19 @@ def branch_hours_per_head(mart: DataFrame, headcount: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_workers(timesheets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct employees punching per month (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_workers(timesheets: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct employees punching per month.
+
+    With ``rsd`` set, a HyperLogLog++ estimate with that relative standard
+    deviation. By default the exact count: a sketch can be off by one worker
+    in a month with a handful of them, which is a large relative error there,
+    and the exact count stays cheap because partial aggregation reduces each
+    map task to its distinct (month, employee) pairs, a set bounded by
+    employees times months rather than by timesheet rows.
+    """
     t = timesheets.where(F.col("employee_id").isNotNull())
-    return t.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
-        F.approx_count_distinct("employee_id", rsd).alias("workers")
-    )
+    workers = F.countDistinct("employee_id") if rsd is None else F.approx_count_distinct("employee_id", rsd)
+    return t.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(workers.alias("workers"))
 
 
 def approx_shift_quantiles(timesheets: DataFrame, accuracy: int = 10000) -> DataFrame:
