@@ -20,10 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from shiftledger.functions.compare import any_differs
+from shiftledger.functions.compare import any_differs, strip_text
 from shiftledger.operators.dedup import keep_last
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.sources.tables import ARRIVAL_ORDER
@@ -62,18 +63,28 @@ def classify_changes(existing: DataFrame, batch: DataFrame, key: str) -> DataFra
 
     Every batch column must exist in the stored table; a stored column the
     batch lacks keeps its stored value and takes no part in the comparison.
+    Text is compared without leading and trailing white space, so padding
+    alone is no change (an update still writes the incoming text as it is).
+    Batch rows with a NULL key are dropped: they can match nothing.
     """
     missing = [c for c in batch.columns if c not in existing.columns]
     if missing:
         raise ValueError(f"batch columns not in the stored table: {missing}")
+    batch = batch.where(F.col(key).isNotNull())
     values = [c for c in batch.columns if c != key]
+    text = {f.name for f in batch.schema.fields if isinstance(f.dataType, StringType)}
     old = stored_rows_of(existing, batch, key).select(
         key, *[F.col(c).alias(f"__old_{c}") for c in values], F.lit(True).alias("__stored")
     )
     joined = batch.join(old, key, "left")
+
+    def comparable(c: Column, name: str) -> Column:
+        return strip_text(c) if name in text else c
+
+    pairs = [(comparable(F.col(f"__old_{c}"), c), comparable(F.col(c), c)) for c in values]
     change = (
         F.when(F.col("__stored").isNull(), F.lit(INSERT))
-        .when(any_differs([(F.col(f"__old_{c}"), F.col(c)) for c in values]), F.lit(UPDATE))
+        .when(any_differs(pairs), F.lit(UPDATE))
         .otherwise(F.lit(UNCHANGED))
     )
     return joined.select(key, *values, change.alias("change_type"))

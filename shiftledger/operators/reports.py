@@ -335,3 +335,31 @@ def timesheet_validation(employees: DataFrame, timesheets: DataFrame) -> DataFra
         .when(b - a > 720, "over_12h")
     )
     return t.select("timesheet_id", "employee_id", "date", issue.alias("issue"))
+
+
+def unpaid_work_days(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """Valid work of employees whose salary is NULL, per branch and month.
+
+    The mart counts their hours but adds nothing to payroll, which makes the
+    branch look cheaper than it is; this lists where that happens.
+    """
+    unpaid = employees.where(F.col("salary").isNull())
+    v = valid_timesheets(unpaid, timesheets)
+    return v.groupBy("branch_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.countDistinct("employee_id").alias("employees"),
+        F.countDistinct("employee_id", "date").alias("work_days"),
+        F.sum(worked_minutes()).cast("bigint").alias("worked_minutes"),
+    )
+
+
+def mart_rule_effects(variants: dict[str, DataFrame]) -> DataFrame:
+    """Cost per hour of each branch-month under several counting rules, side by side.
+
+    ``variants`` maps a rule name to its mart; a branch-month missing under a
+    rule has NULL there.
+    """
+    out = None
+    for name, mart in variants.items():
+        part = mart.select(*MART_KEY, F.col("cost_per_hour").alias(f"cost_{name}"))
+        out = part if out is None else out.join(part, MART_KEY, "full")
+    return out

@@ -142,3 +142,23 @@ def branch_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_folder(spark, "forecast"))
     mart = store.replace(MART, _mart(spark, tables_dir))
     return forecast_branch_cost(mart)
+
+
+def unpaid_work_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid work of employees without a salary, per branch and month."""
+    return report_ops.unpaid_work_days(read_employees(spark, tables_dir), read_timesheets(spark, tables_dir))
+
+
+def mart_rule_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart's cost per hour under each documented counting rule, side by side."""
+    from shiftledger.operators.mart import ALL_RULES, MartRules
+
+    e, t = read_employees(spark, tables_dir), read_timesheets(spark, tables_dir)
+    return report_ops.mart_rule_effects(
+        {
+            "default": mart_of(e, t),
+            "daily_cap": mart_of(e, t, MartRules(daily_cap_minutes=480)),
+            "merged_punches": mart_of(e, t, MartRules(merge_daily_punches=True)),
+            "all_rules": mart_of(e, t, ALL_RULES),
+        }
+    )

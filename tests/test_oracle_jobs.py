@@ -67,6 +67,8 @@ JOBS = {
     "csv_scan_timesheets": file_jobs.csv_scan_timesheets,
     "dedup_csv_keep_last": file_jobs.dedup_csv_keep_last,
     "ingest_landed_day": file_jobs.ingest_landed_day,
+    "retroactive_restatement": change_jobs.retroactive_restatement,
+    "unpaid_work_days": report_jobs.unpaid_work_days,
 }
 
 # Estimates whose reference SQL gives the exact value; checked with a tolerance below.
