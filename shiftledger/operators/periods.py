@@ -46,7 +46,8 @@ def active_months(employees: DataFrame, bounds: DataFrame, clip_to_calendar: boo
     first = month_start("join_date")
     last = F.coalesce(month_start("resign_date"), F.col("end_date"))
     if clip_to_calendar:
-        first = F.greatest(first, F.col("start_date"))
+        # greatest and least skip NULLs, so a NULL joining date must stay NULL explicitly.
+        first = F.when(first.isNotNull(), F.greatest(first, F.col("start_date")))
         last = F.least(last, F.col("end_date"))
     return employees.crossJoin(F.broadcast(bounds)).select(
         "employee_id",

@@ -6,4 +6,5 @@ minutes AS (SELECT employee_id, date, unnest(range(a, b)) AS m FROM iv),
 u AS (SELECT employee_id, date, COUNT(DISTINCT m) AS union_minutes FROM minutes GROUP BY ALL),
 s AS (SELECT employee_id, date, SUM(b - a) AS summed_minutes FROM iv GROUP BY ALL)
 SELECT s.employee_id, s.date, CAST(s.summed_minutes AS BIGINT) AS summed_minutes, CAST(u.union_minutes AS BIGINT) AS union_minutes
-FROM s JOIN u USING (employee_id, date) WHERE s.summed_minutes > u.union_minutes
+FROM s JOIN u ON s.employee_id IS NOT DISTINCT FROM u.employee_id AND s.date IS NOT DISTINCT FROM u.date
+WHERE s.summed_minutes > u.union_minutes

@@ -136,3 +136,10 @@ def test_readme_ratio(spark):
     t = timesheets_df(spark, rows)
     out = cost_per_hour(e, t).collect()
     assert len(out) == 1 and out[0].total_hours_per_branch == 1000.0 and out[0].cost_per_hour == 100000.0
+
+
+def test_null_joining_date_is_never_paid(spark):
+    e = employees_df(spark, [(1, 5, 100, None, None), (2, 5, 10, "2020-01-01", None)])
+    t = timesheets_df(spark, [(1, 2, "2020-01-02", "09:00:00", "10:00:00"), (2, 2, "2020-02-03", None, None)])
+    pay = branch_monthly_salary(e, date_bounds(t))
+    assert_same_rows(pay, [(2020, 1, 5, 10), (2020, 2, 5, 10)])
