@@ -62,6 +62,8 @@ def upsert_table(store: TableStore, name: str, batch: DataFrame, key: str) -> Up
     changes in between.
     """
     existing = store.table(name)
+    # Written once: the size check for the broadcast and the diff read the same rows.
+    batch = store.materialise(f"{name}_batch", batch)
     changes = store.materialise(f"{name}_changes", classify_changes(existing, batch, key))
     c = change_counts(changes, name).collect()[0]
     inserted = changes.where(F.col("change_type") == INSERT).drop("change_type")
