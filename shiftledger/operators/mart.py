@@ -137,6 +137,7 @@ def cost_per_hour(
     rules: MartRules = DEFAULT_RULES,
     bounds: DataFrame | None = None,
     months: DataFrame | None = None,
+    date_range: tuple | None = None,
 ) -> DataFrame:
     """The mart: one row per (branch_id, year, month) with a valid timesheet.
 
@@ -148,11 +149,16 @@ def cost_per_hour(
     ``months`` (a column ``month_start``) restricts the work to those months:
     only timesheets dated in them are read and only their payroll is built,
     which is how a refresh recomputes just the months a batch touched.
+    ``date_range`` (first day, day after the last) adds a literal date filter
+    that reaches the Parquet scan, so row groups outside it are skipped.
     """
     emp = employees.select("employee_id", "branch_id", "salary", "join_date", "resign_date")
     if bounds is None:
         bounds = date_bounds(timesheets.select("date"))
     ts = timesheets
+    if date_range is not None:
+        lo, hi = date_range
+        ts = ts.where((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)))
     if months is not None:
         # One row per calendar month at most, so the month list is broadcast.
         wanted = F.broadcast(months.select("month_start").distinct())

@@ -17,9 +17,10 @@ rerun of a completed run changes nothing and leaves the mart untouched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.operators.changes import (
@@ -37,6 +38,18 @@ TIMESHEETS = "timesheets"
 MART = "hourly_branch_salaries"
 RUN_LOG = "refresh_runs"
 
+# Builds the mart from the clean employees and timesheets.
+MartBuilder = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def mart_from_sql(spark: SparkSession, text: str) -> MartBuilder:
+    """A mart builder from SQL text that reads ``{employees}`` and ``{timesheets}``.
+
+    This is the extension point for teams that keep the mart's definition as
+    SQL: the two clean tables are bound as DataFrames, not pasted in as names.
+    """
+    return lambda employees, timesheets: spark.sql(text, employees=employees, timesheets=timesheets)
+
 
 @dataclass
 class UpsertReport:
@@ -113,8 +126,18 @@ def daily_refresh(
     timesheet_batch: DataFrame,
     run_key: str,
     rules: MartRules = DEFAULT_RULES,
+    build_mart: MartBuilder | None = None,
 ) -> RefreshResult:
-    """Upsert both batches, then rebuild the mart only if something changed."""
+    """Upsert both batches, then rebuild the mart only if something changed.
+
+    ``build_mart`` replaces the built-in mart (for example :func:`mart_from_sql`);
+    by default it is :func:`cost_per_hour` under ``rules``.
+    """
+    if build_mart is None:
+
+        def build_mart(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
+            return cost_per_hour(employees, timesheets, rules)
+
     stale = _pending(store, run_key)
     _log(store, run_key, "started")
     reports = [
@@ -123,6 +146,6 @@ def daily_refresh(
     ]
     rebuild = stale or not store.exists(MART) or any(r.moved for r in reports)
     if rebuild:
-        store.replace(MART, cost_per_hour(store.table(EMPLOYEES), store.table(TIMESHEETS), rules))
+        store.replace(MART, build_mart(store.table(EMPLOYEES), store.table(TIMESHEETS)))
     _log(store, run_key, "complete")
     return RefreshResult(reports, rebuild)

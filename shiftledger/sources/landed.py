@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.punches import parse_punch
@@ -125,6 +125,34 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("_ok")).select("file_name", "line_no", F.col("line").alias("text"), F.col("_reason").alias("reason"))
 
 
+def read_landed_files(spark: SparkSession, paths: str | list[str], load_date: str | None = None) -> DataFrame:
+    """Raw landed CSV files as lines: ``file_name``, ``line_no`` (from 1), ``line``, ``load_date``.
+
+    Each file is read whole and split on line breaks, which is what gives every
+    line its number (a plain text scan cannot). ``load_date`` is taken from the
+    argument, or else from the last ``YYYYMMDD`` in the file's path.
+    ``file_name`` is the path relative to the folder holding the landing area
+    (from ``hr/`` or ``ops/`` on), as in the landed-lines table.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("value")
+    )
+    lines = raw.select(
+        "_path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_pos", "line")
+    )
+    name = F.regexp_extract("_path", r"(?:^|/)((?:hr|ops)/.*)$", 1)
+    if load_date is not None:
+        day = F.lit(load_date).cast("date")
+    else:
+        day = F.to_date(F.regexp_extract("_path", r".*([0-9]{8})", 1), "yyyyMMdd")
+    return lines.select(
+        F.when(name != "", name).otherwise(F.col("_path")).alias("file_name"),
+        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
+        "line",
+        day.alias("load_date"),
+    )
+
+
 def employee_lines(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("file_name").startswith(EMPLOYEE_PREFIX))
 

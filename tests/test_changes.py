@@ -105,3 +105,55 @@ def test_daily_refresh_recovers_after_a_stop(spark, scratch):
     assert rerun.rebuilt
     assert store.table(MART).count() == 3
     assert store.table(RUN_LOG).where("status = 'complete'").count() == 1
+
+
+def test_daily_refresh_with_a_sql_mart(spark, scratch):
+    from shiftledger.plans.daily import mart_from_sql
+
+    emp, ts, emp_batch, ts_batch = _tables(spark)
+    store = TableStore(spark, scratch)
+    store.replace(EMPLOYEES, emp)
+    store.replace(TIMESHEETS, ts)
+    text = (
+        "SELECT e.branch_id, count(*) AS timesheets FROM {timesheets} t "
+        "JOIN {employees} e ON e.employee_id = t.employee_id GROUP BY e.branch_id"
+    )
+    daily_refresh(store, emp_batch, ts_batch, "day-1", build_mart=mart_from_sql(spark, text))
+    assert sorted(tuple(r) for r in store.table(MART).collect()) == [(10, 2), (20, 1)]
+
+
+def test_month_refresh_equals_full_rebuild(spark):
+    from shiftledger.operators.changes import apply_changes, classify_changes
+    from shiftledger.operators.mart import cost_per_hour
+    from shiftledger.operators.mart_refresh import affected_months, refresh_mart_months
+    from shiftledger.operators.periods import date_bounds
+
+    emp = employees_df(
+        spark,
+        [(1, 10, 1000, "2020-01-01", None), (2, 20, 2000, "2020-01-01", None), (3, 30, 3000, "2020-01-01", "2020-03-15")],
+    )
+    ts = timesheets_df(
+        spark,
+        [
+            (1, 1, "2020-01-06", "09:00:00", "17:00:00"),
+            (2, 2, "2020-02-03", "09:00:00", "13:00:00"),
+            (3, 3, "2020-03-02", "09:00:00", "10:00:00"),
+            (4, 1, "2020-03-09", "09:00:00", "11:00:00"),
+        ],
+    )
+    # Employee 2 moves to branch 10 for every month; employee 3's only timesheet
+    # moves from March to January, emptying branch 30's March; a new timesheet
+    # grows the calendar to May.
+    emp_batch = employees_df(spark, [(2, 10, 2000, "2020-01-01", None)])
+    ts_batch = timesheets_df(
+        spark, [(3, 3, "2020-01-15", "09:00:00", "12:00:00"), (5, 1, "2020-05-04", None, None)]
+    )
+    old_mart = cost_per_hour(emp, ts)
+    e_changes = classify_changes(emp, emp_batch, "employee_id")
+    t_changes = classify_changes(ts, ts_batch, "timesheet_id")
+    new_emp = apply_changes(emp, e_changes, "employee_id")
+    new_ts = apply_changes(ts, t_changes, "timesheet_id")
+    months = affected_months(emp, ts, e_changes, t_changes, date_bounds(ts), date_bounds(new_ts))
+    refreshed = refresh_mart_months(old_mart, new_emp, new_ts, months)
+    assert_same_rows(refreshed, cost_per_hour(new_emp, new_ts).collect())
+    assert refreshed.where("branch_id = 30 and month = 3").count() == 0

@@ -62,3 +62,19 @@ def test_employee_lines(spark):
     rejected = {r.line_no: r.reason for r in landed.rejected_rows(parsed).collect()}
     assert rejected == {3: "bad_salary", 4: "bad_employee_id"}
     assert parsed.where(F.col("line_no") == 1).count() == 0
+
+
+def test_reading_landed_files_numbers_lines(spark, scratch):
+    import os
+
+    # Made-up landed file for the test; the second line ends with a carriage return.
+    folder = os.path.join(scratch, "ops", "timesheets", "landing", "20240109")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "timesheets_20240109_s00.csv"), "w", newline="") as fh:
+        fh.write('"timesheet_id","employee_id","date","checkin","checkout"\n1,7,2024-01-09,08:00:00,17:00:00\r\n2,7,2024-01-09,,\n')
+    lines = landed.read_landed_files(spark, os.path.join(scratch, "ops"), None)
+    rows = sorted((r.line_no, r.file_name, r.load_date) for r in lines.collect())
+    assert rows == [(n, "ops/timesheets/landing/20240109/timesheets_20240109_s00.csv", dt.date(2024, 1, 9)) for n in (1, 2, 3)]
+    valid = landed.valid_rows(landed.parse_landed(lines, landed.TIMESHEET_FIELDS), landed.TIMESHEET_FIELDS)
+    got = {r.timesheet_id: (r.checkin, r.checkout) for r in valid.collect()}
+    assert got == {1: (28800, 61200), 2: (None, None)}
