@@ -2,18 +2,22 @@
 
 Staged rows that share ``(file_name, line_no)`` are copies of one line (a file
 loaded twice), so "exact repeats once" means one row per ``(file_name,
-line_no)``. Per-key windows hold one key's loaded versions, which are few for
-an employee or a timesheet.
+line_no)``.
+
+Neighbouring rows in arrival order come from :func:`with_neighbour`, whose
+windows hold one key's rows of one load day, so a key with a large share of
+the rows is never sorted in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.compare import any_differs, differs
+from shiftledger.functions.compare import any_differs
 from shiftledger.functions.punches import worked_minutes
 from shiftledger.operators.dedup import drop_exact_repeats
+from shiftledger.operators.sequence import with_neighbour
 from shiftledger.sources.tables import ARRIVAL_ORDER
 
 LINE_IDENTITY = ["file_name", "line_no"]
@@ -21,10 +25,6 @@ EMPLOYEE_VALUES = ["branch_id", "salary", "join_date", "resign_date"]
 TIMESHEET_VALUES = ["employee_id", "date", "checkin", "checkout"]
 
 
-def _arrival_window(key: str) -> Window:
-    return Window.partitionBy(key).orderBy(*ARRIVAL_ORDER)
-
-
 def redelivered_files(sources: dict[str, DataFrame]) -> DataFrame:
     """Staged files with a line loaded more than once, per source name."""
     parts = []
@@ -56,20 +56,21 @@ def key_version_counts(staging: DataFrame) -> DataFrame:
 
 def employee_history(staging: DataFrame) -> DataFrame:
     """Type-2 history: each version of an employee with the load days it was current."""
-    s = drop_exact_repeats(staging.where(F.col("employee_id").isNotNull()), LINE_IDENTITY)
-    w = _arrival_window("employee_id")
-    prev = [F.lag(c).over(w) for c in EMPLOYEE_VALUES]
-    first = F.row_number().over(w) == 1
-    starts = s.withColumn(
-        "_start", first | any_differs([(p, F.col(c)) for p, c in zip(prev, EMPLOYEE_VALUES)])
-    ).where("_start")
-    wv = Window.partitionBy("employee_id").orderBy(*ARRIVAL_ORDER)
-    return starts.select(
+    s = drop_exact_repeats(staging.where(F.col("employee_id").isNotNull()), LINE_IDENTITY).withColumn(
+        "_row", F.lit(True)
+    )
+    s = with_neighbour(s, "employee_id", ARRIVAL_ORDER, [*EMPLOYEE_VALUES, "_row"])
+    first = F.col("prev__row").isNull()
+    starts = s.where(first | any_differs([(F.col(f"prev_{c}"), F.col(c)) for c in EMPLOYEE_VALUES])).select(
+        "employee_id", *ARRIVAL_ORDER, *EMPLOYEE_VALUES, "_row"
+    )
+    versions = with_neighbour(starts, "employee_id", ARRIVAL_ORDER, ["load_date", "_row"], "next", "next_")
+    return versions.select(
         "employee_id",
         F.col("load_date").alias("valid_from"),
-        F.lead("load_date").over(wv).alias("valid_to"),
+        F.col("next_load_date").alias("valid_to"),
         *EMPLOYEE_VALUES,
-        F.lead("load_date").over(wv).isNull().alias("is_current"),
+        F.col("next__row").isNull().alias("is_current"),
     )
 
 
@@ -78,28 +79,26 @@ def salary_changes(staging: DataFrame) -> DataFrame:
     s = drop_exact_repeats(
         staging.where(F.col("employee_id").isNotNull() & F.col("salary").isNotNull()), LINE_IDENTITY
     )
-    w = _arrival_window("employee_id")
-    c = s.withColumn("old_salary", F.lag("salary").over(w)).where(
-        F.col("old_salary").isNotNull() & (F.col("old_salary") != F.col("salary"))
+    c = with_neighbour(s, "employee_id", ARRIVAL_ORDER, ["salary"]).where(
+        F.col("prev_salary").isNotNull() & (F.col("prev_salary") != F.col("salary"))
     )
     return c.select(
         "employee_id",
         "load_date",
-        "old_salary",
+        F.col("prev_salary").alias("old_salary"),
         F.col("salary").alias("new_salary"),
-        (F.lit(100.0) * (F.col("salary") - F.col("old_salary")) / F.col("old_salary")).alias("change_pct"),
+        (F.lit(100.0) * (F.col("salary") - F.col("prev_salary")) / F.col("prev_salary")).alias("change_pct"),
     )
 
 
 def branch_transfers(staging: DataFrame) -> DataFrame:
     """Moves between branches per year of load and pair of branches."""
     s = staging.where(F.col("employee_id").isNotNull() & F.col("branch_id").isNotNull())
-    w = _arrival_window("employee_id")
-    moves = s.withColumn("from_branch", F.lag("branch_id").over(w)).where(
-        F.col("from_branch").isNotNull() & (F.col("from_branch") != F.col("branch_id"))
+    moves = with_neighbour(s, "employee_id", ARRIVAL_ORDER, ["branch_id"]).where(
+        F.col("prev_branch_id").isNotNull() & (F.col("prev_branch_id") != F.col("branch_id"))
     )
     return moves.groupBy(
-        F.year("load_date").alias("year"), "from_branch", F.col("branch_id").alias("to_branch")
+        F.year("load_date").alias("year"), F.col("prev_branch_id").alias("from_branch"), F.col("branch_id").alias("to_branch")
     ).agg(F.count(F.lit(1)).alias("transfers"), F.countDistinct("employee_id").alias("employees"))
 
 
@@ -152,16 +151,3 @@ def load_novelty(staging: DataFrame) -> DataFrame:
     )
     rows = s.select("load_date", *LINE_IDENTITY).distinct().groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
     return rows.join(keys, "load_date").select("load_date", "rows", "new_keys", "restated_keys")
-
-
-__all__ = [
-    "redelivered_files",
-    "key_version_counts",
-    "employee_history",
-    "salary_changes",
-    "branch_transfers",
-    "late_arrivals",
-    "timesheet_corrections",
-    "load_novelty",
-    "differs",
-]

@@ -284,23 +284,39 @@ def overtime_minutes(timesheets: DataFrame, daily_minutes: int = 480) -> DataFra
 def punch_overlap_minutes(timesheets: DataFrame) -> DataFrame:
     """Per employee-day, minutes counted more than once by overlapping timesheets.
 
-    A sweep over the day's intervals ordered by start: each interval adds what
-    lies beyond the furthest end seen so far. The window holds one
-    employee-day's timesheets.
+    Each interval ``[a, b)`` of punch minutes becomes two events, +1 at ``a``
+    and -1 at ``b``. Events are summed per (employee, day, minute) on every map
+    task before the shuffle, so an employee-day with many timesheets reaches
+    the sweep as at most 1,441 points; the running sum of the events says how
+    many intervals cover each stretch, and the union is the length covered by
+    at least one.
     """
     a = F.floor(F.col("checkin") / 60)
     b = F.floor(F.col("checkout") / 60)
     iv = timesheets.where(F.col("checkin").isNotNull() & F.col("checkout").isNotNull()).select(
         "employee_id", "date", a.alias("_a"), b.alias("_b")
     ).where(F.col("_a") < F.col("_b"))
-    w = Window.partitionBy("employee_id", "date").orderBy("_a", "_b").rowsBetween(Window.unboundedPreceding, -1)
-    swept = iv.withColumn("_reach", F.max("_b").over(w))
-    gain = F.greatest(F.lit(0).cast("bigint"), F.col("_b") - F.greatest(F.col("_a"), F.coalesce(F.col("_reach"), F.col("_a"))))
-    g = swept.groupBy("employee_id", "date").agg(
-        F.sum(F.col("_b") - F.col("_a")).cast("bigint").alias("summed_minutes"),
-        F.sum(gain).cast("bigint").alias("union_minutes"),
+    summed = iv.groupBy("employee_id", "date").agg(F.sum(F.col("_b") - F.col("_a")).cast("bigint").alias("summed_minutes"))
+    events = iv.select(
+        "employee_id", "date", F.explode(F.array(F.struct(F.col("_a").alias("m"), F.lit(1).alias("d")), F.struct(F.col("_b").alias("m"), F.lit(-1).alias("d")))).alias("_e")
+    ).groupBy("employee_id", "date", F.col("_e.m").alias("m")).agg(F.sum("_e.d").alias("d"))
+    w = Window.partitionBy("employee_id", "date").orderBy("m")
+    swept = events.select(
+        "employee_id",
+        "date",
+        "m",
+        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cover"),
+        F.lead("m").over(w).alias("_next"),
+    )
+    union = swept.groupBy("employee_id", "date").agg(
+        F.sum(F.when(F.col("_cover") > 0, F.col("_next") - F.col("m")).otherwise(0)).cast("bigint").alias("union_minutes")
+    )
+    # NULL ids and days are groups too, so the two halves are matched null-safely.
+    u = union.select(F.col("employee_id").alias("_e"), F.col("date").alias("_d"), "union_minutes")
+    g = summed.join(u, summed["employee_id"].eqNullSafe(u["_e"]) & summed["date"].eqNullSafe(u["_d"]))
+    return g.where(F.col("summed_minutes") > F.col("union_minutes")).select(
+        "employee_id", "date", "summed_minutes", "union_minutes"
     )
-    return g.where(F.col("summed_minutes") > F.col("union_minutes"))
 
 
 # Data-quality problems of a stored timesheet, in the order they are checked.
