@@ -182,3 +182,12 @@ def cost_per_hour(
 
 def mart_columns(df: DataFrame) -> DataFrame:
     return df.select(*MART_COLUMNS)
+
+
+def ordered_mart(df: DataFrame) -> DataFrame:
+    """The mart in delivery order: by branch, year and month.
+
+    The mart has one row per branch-month, so this range-partitioned sort is
+    small; operators leave their output unordered so they compose freely.
+    """
+    return df.orderBy(*MART_KEY)

@@ -82,7 +82,7 @@ def _seeded_store(spark: SparkSession, tables_dir: str, purpose: str, with_mart:
     emp = store.replace(EMPLOYEES, read_employees(spark, tables_dir))
     ts = store.replace(TIMESHEETS, read_timesheets(spark, tables_dir))
     if with_mart:
-        store.replace(MART, mart_of(emp, ts))
+        store.replace(MART, mart_of(emp, ts).orderBy(*MART_KEY))
     return store
 
 
@@ -219,4 +219,4 @@ def refresh_affected_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     months = store.materialise(
         "affected_months", affected_months(old_emp, old_ts, emp_changes, ts_changes, old_ts_bounds, new_bounds)
     )
-    return store.replace(MART, refresh_mart_months(store.table(MART), new_emp, new_ts, months))
+    return store.replace(MART, refresh_mart_months(store.table(MART), new_emp, new_ts, months).orderBy(*MART_KEY))

@@ -32,6 +32,7 @@ from shiftledger.operators.changes import (
 )
 from shiftledger.operators.mart import DEFAULT_RULES, MartRules, cost_per_hour
 from shiftledger.sources.store import TableStore
+from shiftledger.sources.tables import MART_KEY
 
 EMPLOYEES = "employees"
 TIMESHEETS = "timesheets"
@@ -146,6 +147,9 @@ def daily_refresh(
     ]
     rebuild = stale or not store.exists(MART) or any(r.moved for r in reports)
     if rebuild:
-        store.replace(MART, build_mart(store.table(EMPLOYEES), store.table(TIMESHEETS)))
+        mart = build_mart(store.table(EMPLOYEES), store.table(TIMESHEETS))
+        if all(c in mart.columns for c in MART_KEY):
+            mart = mart.orderBy(*MART_KEY)
+        store.replace(MART, mart)
     _log(store, run_key, "complete")
     return RefreshResult(reports, rebuild)

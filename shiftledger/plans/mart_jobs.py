@@ -72,31 +72,31 @@ def branch_monthly_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cost_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart: payroll over worked hours per branch and month."""
     e, t = _inputs(spark, tables_dir)
-    return mart_ops.cost_per_hour(e, t)
+    return mart_ops.ordered_mart(mart_ops.cost_per_hour(e, t))
 
 
 def daily_hours_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart with at most 8 counted hours per employee and day."""
     e, t = _inputs(spark, tables_dir)
-    return mart_ops.cost_per_hour(e, t, mart_ops.MartRules(daily_cap_minutes=480))
+    return mart_ops.ordered_mart(mart_ops.cost_per_hour(e, t, mart_ops.MartRules(daily_cap_minutes=480)))
 
 
 def merge_daily_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart with each employee-day's timesheets merged into one pair."""
     e, t = _inputs(spark, tables_dir)
-    return mart_ops.cost_per_hour(e, t, mart_ops.MartRules(merge_daily_punches=True))
+    return mart_ops.ordered_mart(mart_ops.cost_per_hour(e, t, mart_ops.MartRules(merge_daily_punches=True)))
 
 
 def idle_branch_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart keeping paid branch-months without recorded hours."""
     e, t = _inputs(spark, tables_dir)
-    return mart_ops.cost_per_hour(e, t, mart_ops.MartRules(keep_idle_months=True))
+    return mart_ops.ordered_mart(mart_ops.cost_per_hour(e, t, mart_ops.MartRules(keep_idle_months=True)))
 
 
 def cost_per_hour_all_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart with merged punches, the daily cap and idle months all on."""
     e, t = _inputs(spark, tables_dir)
-    return mart_ops.cost_per_hour(e, t, mart_ops.ALL_RULES)
+    return mart_ops.ordered_mart(mart_ops.cost_per_hour(e, t, mart_ops.ALL_RULES))
 
 
 def missing_punch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

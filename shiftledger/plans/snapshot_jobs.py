@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.operators.dedup import keep_last
 from shiftledger.operators.mart import cost_per_hour as mart_of
+from shiftledger.operators.mart import ordered_mart
 from shiftledger.plans.daily import EMPLOYEES, MART, TIMESHEETS
 from shiftledger.session import new_run_folder
 from shiftledger.sources.store import TableStore
@@ -52,7 +53,7 @@ def full_snapshot_into(store: TableStore, employee_staging: DataFrame, timesheet
     """
     emp = store.replace(EMPLOYEES, clean_employees(employee_staging))
     ts = store.replace(TIMESHEETS, clean_timesheets(timesheet_staging))
-    return store.replace(MART, mart_of(emp, ts))
+    return store.replace(MART, ordered_mart(mart_of(emp, ts)))
 
 
 def full_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
