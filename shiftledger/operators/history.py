@@ -123,9 +123,11 @@ def timesheet_corrections(staging: DataFrame) -> DataFrame:
     """Timesheets reloaded with different values, with the minutes of the first and last version.
 
     Aggregates only: the first and last rows come from ``min`` and ``max`` over
-    structs that lead with the arrival order.
+    structs that lead with the arrival order. Exact repeats are copies, which
+    change neither a distinct count nor a minimum or maximum, so they need no
+    separate removal (and no shuffle for it).
     """
-    s = drop_exact_repeats(staging.where(F.col("timesheet_id").isNotNull()), LINE_IDENTITY)
+    s = staging.where(F.col("timesheet_id").isNotNull())
     order = [F.col(c) for c in ARRIVAL_ORDER]
     g = s.groupBy("timesheet_id").agg(
         F.countDistinct(F.struct(*TIMESHEET_VALUES)).alias("versions"),

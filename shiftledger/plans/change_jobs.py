@@ -14,7 +14,7 @@ from shiftledger.operators import changes as change_ops
 from shiftledger.operators.mart import cost_per_hour as mart_of
 from shiftledger.operators.mart_refresh import affected_months, refresh_mart_months
 from shiftledger.operators.periods import active_months, date_bounds
-from shiftledger.plans.daily import EMPLOYEES, MART, TIMESHEETS, daily_refresh, upsert_table
+from shiftledger.plans.daily import CLUSTER_BY, EMPLOYEES, MART, TIMESHEETS, daily_refresh, upsert_table
 from shiftledger.session import new_run_folder
 from shiftledger.sources.store import TableStore
 from shiftledger.sources.tables import (
@@ -80,7 +80,7 @@ def _seeded_store(spark: SparkSession, tables_dir: str, purpose: str, with_mart:
     """A new store holding the stored employees and timesheets (and optionally their mart)."""
     store = TableStore(spark, new_run_folder(spark, purpose))
     emp = store.replace(EMPLOYEES, read_employees(spark, tables_dir))
-    ts = store.replace(TIMESHEETS, read_timesheets(spark, tables_dir))
+    ts = store.replace(TIMESHEETS, read_timesheets(spark, tables_dir), CLUSTER_BY[TIMESHEETS])
     if with_mart:
         store.replace(MART, mart_of(emp, ts).orderBy(*MART_KEY))
     return store
@@ -214,7 +214,7 @@ def refresh_affected_months(spark: SparkSession, tables_dir: str) -> DataFrame:
         "timesheet_changes", change_ops.classify_changes(old_ts, timesheet_batch(spark, tables_dir), "timesheet_id")
     )
     new_emp = store.replace(EMPLOYEES, change_ops.apply_changes(old_emp, emp_changes, "employee_id"))
-    new_ts = store.replace(TIMESHEETS, change_ops.apply_changes(old_ts, ts_changes, "timesheet_id"))
+    new_ts = store.replace(TIMESHEETS, change_ops.apply_changes(old_ts, ts_changes, "timesheet_id"), CLUSTER_BY[TIMESHEETS])
     new_bounds = date_bounds(new_ts.select("date"))
     months = store.materialise(
         "affected_months", affected_months(old_emp, old_ts, emp_changes, ts_changes, old_ts_bounds, new_bounds)

@@ -68,6 +68,10 @@ class UpsertReport:
         return self.inserts + self.updates
 
 
+# Stored tables are written sorted by these columns inside each file.
+CLUSTER_BY = {TIMESHEETS: ["date"]}
+
+
 def upsert_table(store: TableStore, name: str, batch: DataFrame, key: str) -> UpsertReport:
     """Insert-or-update ``batch`` into stored table ``name`` on ``key``; nothing is deleted.
 
@@ -83,7 +87,9 @@ def upsert_table(store: TableStore, name: str, batch: DataFrame, key: str) -> Up
     inserted = changes.where(F.col("change_type") == INSERT).drop("change_type")
     updated = changes.where(F.col("change_type") == UPDATE).drop("change_type")
     if c.updates:
-        store.replace(name, apply_changes(existing, changes.where(F.col("change_type") == UPDATE), key))
+        store.replace(
+            name, apply_changes(existing, changes.where(F.col("change_type") == UPDATE), key), CLUSTER_BY.get(name)
+        )
     if c.inserts:
         store.append(name, inserted)
     return UpsertReport(name, c.inserts, c.updates, c.unchanged, inserted, updated)

@@ -63,13 +63,17 @@ class TableStore:
         """
         return self.spark.read.parquet(self.location(name))
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new content of ``name`` and return the stored table.
 
         The data are fully written before the catalog entry moves, so readers
-        and a rerun after a failure never see a partial table.
+        and a rerun after a failure never see a partial table. ``cluster_by``
+        sorts each written file by those columns (no shuffle), so Parquet
+        row-group statistics let later range filters on them skip row groups.
         """
         folder = self._fresh_folder(name)
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("errorifexists").parquet(folder)
         q = self.qualified(name)
         if self.exists(name):
