@@ -140,7 +140,5 @@ def change_summary(changes_by_table: dict[str, DataFrame]) -> DataFrame:
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    total = counts.agg(F.sum(F.col("inserts") + F.col("updates")).alias("__moved"))
-    return counts.crossJoin(total).select(
-        "table_name", "inserts", "updates", "unchanged", (F.col("__moved") > 0).alias("rebuild")
-    )
+    moved = counts.agg(F.sum(F.col("inserts") + F.col("updates"))).scalar()
+    return counts.select("table_name", "inserts", "updates", "unchanged", (moved > 0).alias("rebuild"))

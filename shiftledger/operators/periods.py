@@ -9,7 +9,7 @@ last calendar month while still employed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.periods import month_sequence, month_start, within_period
@@ -24,6 +24,11 @@ def date_bounds(timesheets: DataFrame) -> DataFrame:
     )
 
 
+def bound_values(bounds: DataFrame) -> tuple[Column, Column]:
+    """``start_date`` and ``end_date`` of a one-row bounds frame as scalar columns."""
+    return bounds.select("start_date").scalar(), bounds.select("end_date").scalar()
+
+
 def month_spine(bounds: DataFrame) -> DataFrame:
     """One row per month start between the bounds, both included."""
     return bounds.select(
@@ -41,15 +46,16 @@ def active_months(employees: DataFrame, bounds: DataFrame, clip_to_calendar: boo
     outside the bounds are not generated at all, which is what the mart needs
     and keeps the expansion bounded by the calendar.
 
-    ``bounds`` is a single row, so it is joined as a broadcast scalar.
+    ``bounds`` is a single row; its dates enter as scalar subqueries.
     """
+    start_date, end_date = bound_values(bounds)
     first = month_start("join_date")
-    last = F.coalesce(month_start("resign_date"), F.col("end_date"))
+    last = F.coalesce(month_start("resign_date"), end_date)
     if clip_to_calendar:
         # greatest and least skip NULLs, so a NULL joining date must stay NULL explicitly.
-        first = F.when(first.isNotNull(), F.greatest(first, F.col("start_date")))
-        last = F.least(last, F.col("end_date"))
-    return employees.crossJoin(F.broadcast(bounds)).select(
+        first = F.when(first.isNotNull(), F.greatest(first, start_date))
+        last = F.least(last, end_date)
+    return employees.select(
         "employee_id",
         "branch_id",
         "salary",

@@ -15,7 +15,7 @@ from shiftledger.functions.periods import month_start, weekday_iso
 from shiftledger.functions.punches import worked_minutes
 from shiftledger.operators.hours import employee_daily_hours, employee_monthly_hours
 from shiftledger.operators.joins import broadcast_if_small
-from shiftledger.operators.periods import active_months, date_bounds, valid_timesheets
+from shiftledger.operators.periods import active_months, bound_values, date_bounds, valid_timesheets
 from shiftledger.sources.tables import MART_COLUMNS, MART_KEY
 
 
@@ -71,22 +71,22 @@ def branch_cost_rank(mart: DataFrame) -> DataFrame:
 def top_cost_branch_months(mart: DataFrame, k: int = 10) -> DataFrame:
     """Mart rows whose cost is among the ``k`` highest, ties at the k-th value included.
 
-    The k-th value comes from a distributed top-k (each partition keeps its own
-    k best rows); the positions are computed over the at most ``k`` distinct
-    values above the threshold, so no step gathers the whole mart in one task.
+    A distributed top-k (each partition keeps its own ``k`` best rows) yields
+    the ``k`` highest costs; only those ``k`` values reach the driver. Every row
+    with a strictly higher cost than a kept row is itself among them, so each
+    kept row's position (1 + rows with a strictly higher cost) follows from the
+    ``k`` values alone.
     """
-    top = mart.orderBy(F.desc("cost_per_hour")).limit(k).agg(F.min("cost_per_hour").alias("_threshold"))
-    kept = mart.crossJoin(F.broadcast(top)).where(F.col("cost_per_hour") >= F.col("_threshold")).drop("_threshold")
-    values = kept.groupBy("cost_per_hour").agg(F.count(F.lit(1)).alias("_n"))
-    higher = (
-        values.alias("v")
-        .crossJoin(F.broadcast(values.alias("u")))
-        .groupBy(F.col("v.cost_per_hour").alias("cost_per_hour"))
-        .agg(F.sum(F.when(F.col("u.cost_per_hour") > F.col("v.cost_per_hour"), F.col("u._n")).otherwise(0)).alias("_higher"))
-    )
-    return kept.join(F.broadcast(higher), "cost_per_hour").select(
-        *MART_COLUMNS, (F.col("_higher") + 1).cast("int").alias("position")
-    )
+    top = [r[0] for r in mart.select("cost_per_hour").orderBy(F.desc("cost_per_hour")).limit(k).collect()]
+    if not top:
+        return mart.select(*MART_COLUMNS, F.lit(None).cast("int").alias("position")).limit(0)
+    threshold = min(top)
+    position = None
+    for value in sorted(set(top), reverse=True):
+        rank = 1 + sum(1 for v in top if v > value)
+        position = (F.when if position is None else position.when)(F.col("cost_per_hour") == F.lit(value), F.lit(rank))
+    kept = mart.where(F.col("cost_per_hour") >= F.lit(threshold))
+    return kept.select(*MART_COLUMNS, position.cast("int").alias("position"))
 
 
 def cost_rollup(mart: DataFrame) -> DataFrame:
@@ -104,10 +104,10 @@ def cost_rollup(mart: DataFrame) -> DataFrame:
 def employee_cost_per_hour(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Cost per worked hour of each employee in each paid month within the calendar."""
     bounds = date_bounds(timesheets.select("date"))
+    start_date, end_date = bound_values(bounds)
     months = (
         active_months(employees, bounds)
-        .crossJoin(F.broadcast(bounds))
-        .where(F.col("month_start").between(F.col("start_date"), F.col("end_date")))
+        .where(F.col("month_start").between(start_date, end_date))
         .select("employee_id", "branch_id", "salary", F.year("month_start").alias("year"), F.month("month_start").alias("month"))
     )
     hours = (
@@ -231,10 +231,9 @@ def frequent_badges(timesheets: DataFrame, min_share: float = 0.01) -> DataFrame
     and the total comes from summing those counts, not from a second scan.
     """
     counts = timesheets.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
+    total = counts.agg(F.sum("_n")).scalar()
     return (
-        counts.crossJoin(F.broadcast(total))
-        .select("employee_id", (F.col("_n") / F.col("_total")).alias("share"))
+        counts.select("employee_id", (F.col("_n") / total).alias("share"))
         .where(F.col("employee_id").isNotNull() & (F.col("share") >= min_share))
     )
 
@@ -261,14 +260,14 @@ def orphan_timesheets(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
 
 def employee_period_anomalies(employees: DataFrame, bounds: DataFrame) -> DataFrame:
     """Employees whose period cannot be paid normally, with the first anomaly that applies."""
-    e = employees.crossJoin(F.broadcast(bounds.select("end_date")))
+    _, end_date = bound_values(bounds)
     anomaly = (
         F.when(F.col("join_date").isNull(), "no_join_date")
         .when(F.col("resign_date") < F.col("join_date"), "resign_before_join")
         .when(F.col("resign_date") == F.col("join_date"), "resign_on_join")
-        .when(month_start("join_date") > F.col("end_date"), "joins_after_calendar")
+        .when(month_start("join_date") > end_date, "joins_after_calendar")
     )
-    return e.select("employee_id", anomaly.alias("anomaly")).where(F.col("anomaly").isNotNull())
+    return employees.select("employee_id", anomaly.alias("anomaly")).where(F.col("anomaly").isNotNull())
 
 
 def overtime_minutes(timesheets: DataFrame, daily_minutes: int = 480) -> DataFrame:

@@ -98,3 +98,15 @@ def test_window_reports_hold_on_repeated_rows(spark, data_root, name):
     a = getattr(report_jobs, name)(spark, odd)
     b = getattr(report_jobs, name)(spark, odd)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_top_cost_includes_ties_at_the_tenth_value(spark):
+    from shiftledger.operators.reports import top_cost_branch_months
+
+    costs = [100.0, 90.0, 90.0, 80.0, 70.0, 60.0, 50.0, 40.0, 30.0, 20.0, 20.0, 20.0, 10.0]
+    rows = [(b, 2024, 1, 0, 1.0, c) for b, c in enumerate(costs)]
+    mart = spark.createDataFrame(
+        rows, "branch_id bigint, year int, month int, total_salary_per_month bigint, total_hours_per_branch double, cost_per_hour double"
+    )
+    got = sorted((r.cost_per_hour, r.position) for r in top_cost_branch_months(mart, 10).collect())
+    assert got == sorted([(100.0, 1), (90.0, 2), (90.0, 2), (80.0, 4), (70.0, 5), (60.0, 6), (50.0, 7), (40.0, 8), (30.0, 9), (20.0, 10), (20.0, 10), (20.0, 10)])
