@@ -40,24 +40,6 @@ def keep_last(
     )
 
 
-def keep_first(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """Like :func:`keep_last`, choosing the row with the smallest ``order_by``."""
-    keys = list(keys)
-    order_by = list(order_by)
-    if columns is None:
-        columns = [c for c in df.columns if c not in keys and c not in order_by]
-    columns = list(columns)
-    packed = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order_by)], *[F.col(c) for c in columns])
-    return df.groupBy(*keys).agg(F.min(packed).alias(_LAST)).select(
-        *keys, *[F.col(f"{_LAST}.{c}").alias(c) for c in columns]
-    )
-
-
 def drop_exact_repeats(df: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Drop rows that repeat another row's ``identity`` columns (a file loaded twice).
 

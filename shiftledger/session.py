@@ -51,9 +51,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under :func:`shared_root` for one run."""
     return f"{shared_root(spark)}/shiftledger/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
-    """Give ``DataFrame.checkpoint`` a folder when the session names none."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
