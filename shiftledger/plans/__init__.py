@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL stored beside the jobs as ``<name>.sql``."""
+    """The expected-result SQL stored beside the jobs as ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 

@@ -52,11 +52,11 @@ def append_rows(df: DataFrame, url: str, table: str, properties: dict[str, str]
     df.write.format("jdbc").options(url=url, dbtable=table, **(properties or {})).mode("append").save()
 
 
-def cast_like(df: DataFrame, reference: DataFrame) -> DataFrame:
-    """Cast ``df``'s columns to the types of the same-named columns of ``reference``.
+def cast_like(df: DataFrame, template: DataFrame) -> DataFrame:
+    """Cast ``df``'s columns to the types of the same-named columns of ``template``.
 
     Databases widen or rename types (a DATE may come back as a TIMESTAMP); this
     restores the stored table's schema after a read.
     """
-    types = {f.name: f.dataType for f in reference.schema.fields}
+    types = {f.name: f.dataType for f in template.schema.fields}
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])

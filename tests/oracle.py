@@ -1,4 +1,4 @@
-"""Run the reference SQL beside the jobs on DuckDB and compare with Spark's rows."""
+"""Run the expected-result SQL beside the jobs on DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL on DuckDB."""
+"""Every job with expected-result SQL returns the same rows as that SQL on DuckDB."""
 
 import pytest
 
@@ -71,16 +71,16 @@ JOBS = {
     "unpaid_work_days": report_jobs.unpaid_work_days,
 }
 
-# Estimates whose reference SQL gives the exact value; checked with a tolerance below.
+# Estimates whose expected-result SQL gives the exact value; checked with a tolerance below.
 APPROXIMATE = {"approx_distinct_workers"}
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_expected_sql_has_a_job():
     assert set(sql_names()) - APPROXIMATE <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     df = JOBS[name](spark, sf001)
     cols, expected = duck_rows(sf001, name)
     assert df.columns == cols
