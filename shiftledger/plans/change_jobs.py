@@ -24,6 +24,7 @@ from shiftledger.sources.tables import (
     read_employees,
     read_table,
     read_timesheets,
+    table_path,
 )
 
 # The last load day the stored tables already contain.
@@ -77,10 +78,15 @@ def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str, purpose: str, with_mart: bool = False) -> TableStore:
-    """A new store holding the stored employees and timesheets (and optionally their mart)."""
+    """A new store whose employees and timesheets are the given tables, attached without copying.
+
+    The first change to a table moves it into the store's own folder; the
+    given files are only ever read. With ``with_mart`` the mart over them is
+    built too.
+    """
     store = TableStore(spark, new_run_folder(spark, purpose))
-    emp = store.replace(EMPLOYEES, read_employees(spark, tables_dir))
-    ts = store.replace(TIMESHEETS, read_timesheets(spark, tables_dir), CLUSTER_BY[TIMESHEETS])
+    emp = store.attach(EMPLOYEES, table_path(tables_dir, "employee_current")).select(*EMPLOYEE_COLUMNS)
+    ts = store.attach(TIMESHEETS, table_path(tables_dir, "timesheet_current")).select(*TIMESHEET_COLUMNS)
     if with_mart:
         store.replace(MART, mart_of(emp, ts).orderBy(*MART_KEY))
     return store

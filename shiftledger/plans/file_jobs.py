@@ -11,7 +11,7 @@ from shiftledger.plans.daily import TIMESHEETS, upsert_table
 from shiftledger.session import new_run_folder
 from shiftledger.sources import landed
 from shiftledger.sources.store import TableStore
-from shiftledger.sources.tables import TIMESHEET_COLUMNS, read_table, read_timesheets
+from shiftledger.sources.tables import TIMESHEET_COLUMNS, read_table, table_path
 
 
 def scan_landed(
@@ -59,7 +59,7 @@ def landed_day_batch(valid: DataFrame, day: str) -> DataFrame:
 def ingest_landed_day(spark: SparkSession, tables_dir: str, day: str = "2024-01-08") -> DataFrame:
     """Upsert one day's landed timesheet file into the stored timesheets."""
     store = TableStore(spark, new_run_folder(spark, "ingest-day"))
-    store.replace(TIMESHEETS, read_timesheets(spark, tables_dir))
+    store.attach(TIMESHEETS, table_path(tables_dir, "timesheet_current"))
     lines = landed.timesheet_lines(read_table(spark, tables_dir, "landed_lines")).where(
         F.col("load_date") == F.lit(day).cast("date")
     )

@@ -19,6 +19,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Table property marking a table whose data the store did not write.
+_ATTACHED = "shiftledger.attached"
+
+
 def _ident(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a valid table name: {name!r}")
@@ -63,6 +67,21 @@ class TableStore:
         """
         return self.spark.read.parquet(self.location(name))
 
+    def attach(self, name: str, path: str) -> DataFrame:
+        """Register existing Parquet data at ``path`` as table ``name``, without copying it.
+
+        The store never writes into an attached location: the first replace
+        moves the table to a folder of its own, and an append to a table that
+        is still attached writes the combined rows to such a folder.
+        """
+        q = self.qualified(name)
+        self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}' TBLPROPERTIES ('{_ATTACHED}' = 'true')")
+        return self.table(name)
+
+    def is_attached(self, name: str) -> bool:
+        props = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
+        return props.get(_ATTACHED) == "true"
+
     def replace(self, name: str, df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new content of ``name`` and return the stored table.
 
@@ -78,6 +97,7 @@ class TableStore:
         q = self.qualified(name)
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('{_ATTACHED}' = 'false')")
         else:
             self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{folder}'")
         return self.table(name)
@@ -87,6 +107,8 @@ class TableStore:
         if not self.exists(name):
             return self.replace(name, df)
         current = self.table(name)
+        if self.is_attached(name):
+            return self.replace(name, self.pinned(name).unionByName(df.select(*current.columns)))
         df.select(*current.columns).write.insertInto(self.qualified(name))
         return self.table(name)
 

@@ -24,3 +24,19 @@ def test_two_stores_do_not_share_tables(spark, scratch):
     b = TableStore(spark, f"{scratch}/b")
     a.replace("t", spark.range(1))
     assert a.database != b.database and not b.exists("t")
+
+
+def test_attached_source_is_never_written(spark, scratch):
+    import os
+
+    source = f"{scratch}/source"
+    spark.range(3).write.parquet(source)
+    before = sorted(os.listdir(source))
+    store = TableStore(spark, f"{scratch}/store")
+    store.attach("t", source)
+    assert store.is_attached("t") and store.table("t").count() == 3
+    store.append("t", spark.range(5, 7))
+    assert not store.is_attached("t") and store.table("t").count() == 5
+    assert sorted(os.listdir(source)) == before
+    store.append("t", spark.range(9, 10))
+    assert store.table("t").count() == 6
