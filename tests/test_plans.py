@@ -37,3 +37,15 @@ def test_mart_plan_has_no_python_and_prunes_columns(spark, sf001, capsys):
     plan = capsys.readouterr().out
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<employee_id:bigint,date:date,checkin:bigint,checkout:bigint>" in plan
+
+
+def test_change_detection_streams_the_stored_table(spark, sf001, capsys):
+    from shiftledger.operators.changes import classify_changes, latest_batch
+    from shiftledger.sources.tables import TIMESHEET_COLUMNS
+
+    stored = read_timesheets(spark, sf001)
+    batch = latest_batch(read_table(spark, sf001, "timesheet_staging"), "timesheet_id", TIMESHEET_COLUMNS, "2023-12-31")
+    classify_changes(stored, batch, "timesheet_id").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin LeftSemi BuildRight" in plan
+    assert "GreaterThan(load_date,2023-12-31)" in plan
