@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.periods import month_start, weekday_iso
+from shiftledger.functions.periods import month_start, weekday_iso, within_period
 from shiftledger.functions.punches import worked_minutes
 from shiftledger.operators.hours import employee_daily_hours, employee_monthly_hours
 from shiftledger.operators.joins import broadcast_if_small
+from shiftledger.operators.mart import employee_day_minutes
 from shiftledger.operators.periods import active_months, bound_values, date_bounds, valid_timesheets
 from shiftledger.sources.tables import MART_COLUMNS, MART_KEY
 
@@ -378,3 +379,30 @@ def mart_rule_effects(variants: dict[str, DataFrame]) -> DataFrame:
         part = mart.select(*MART_KEY, F.col("cost_per_hour").alias(f"cost_{name}"))
         out = part if out is None else out.join(part, MART_KEY, "full")
     return out
+
+
+def branch_overtime_cost(employees: DataFrame, timesheets: DataFrame, mart: DataFrame, daily_minutes: int = 480) -> DataFrame:
+    """Overtime of each mart branch-month: hours beyond ``daily_minutes`` per employee-day and their cost.
+
+    Valid timesheets are summed per employee-day (map-side, before any
+    shuffle), the excess over the daily norm is summed per branch-month, and
+    priced at that branch-month's cost per hour.
+    """
+    dim = employees.where(F.col("employee_id").isNotNull() & F.col("branch_id").isNotNull()).select(
+        "employee_id", "branch_id", F.col("join_date").alias("_join"), F.col("resign_date").alias("_resign")
+    )
+    days = employee_day_minutes(timesheets.where(F.col("employee_id").isNotNull()))
+    valid = days.join(broadcast_if_small(dim), "employee_id").where(within_period("date", "_join", "_resign"))
+    excess = F.greatest(F.col("minutes") - F.lit(daily_minutes), F.lit(0).cast("bigint"))
+    g = valid.groupBy("branch_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.sum(excess).alias("_over"), F.sum("minutes").alias("_all")
+    )
+    j = mart.join(g, MART_KEY, "left")
+    over_hours = F.coalesce(F.col("_over"), F.lit(0)).cast("double") / F.lit(60.0)
+    share = F.when(F.col("_all") > 0, F.col("_over") / F.col("_all")).otherwise(F.lit(0.0))
+    return j.select(
+        *MART_KEY,
+        over_hours.alias("overtime_hours"),
+        share.alias("overtime_share"),
+        (over_hours * F.col("cost_per_hour")).alias("overtime_cost"),
+    )

@@ -162,3 +162,9 @@ def mart_rule_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
             "all_rules": mart_of(e, t, ALL_RULES),
         }
     )
+
+
+def branch_overtime_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overtime hours of each branch-month, their share of the hours and their cost."""
+    e, t = read_employees(spark, tables_dir), read_timesheets(spark, tables_dir)
+    return report_ops.branch_overtime_cost(e, t, mart_of(e, t))

@@ -69,6 +69,7 @@ JOBS = {
     "ingest_landed_day": file_jobs.ingest_landed_day,
     "retroactive_restatement": change_jobs.retroactive_restatement,
     "unpaid_work_days": report_jobs.unpaid_work_days,
+    "branch_overtime_cost": report_jobs.branch_overtime_cost,
 }
 
 # Estimates whose expected-result SQL gives the exact value; checked with a tolerance below.
