@@ -37,6 +37,8 @@ def test_mart_plan_has_no_python_and_prunes_columns(spark, sf001, capsys):
     plan = capsys.readouterr().out
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<employee_id:bigint,date:date,checkin:bigint,checkout:bigint>" in plan
+    assert "BroadcastHashJoin Inner BuildRight" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_change_detection_streams_the_stored_table(spark, sf001, capsys):
