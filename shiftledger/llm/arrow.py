@@ -10,15 +10,16 @@ from pyspark.sql.types import StructType
 
 
 def with_text_columns(
-    df: DataFrame, text: str, schema: str, compute: Callable[[pa.Array], list[pa.Array]]
+    df: DataFrame, text: str, schema: str, compute: Callable[[pa.Array], list[pa.Array]], of: str | None = "string"
 ) -> DataFrame:
     """``df`` with the columns of ``schema`` that ``compute`` makes from column ``text``.
 
-    Columns of ``df`` that have one of the new names are replaced.
+    The column is cast to type ``of`` first, unless that is None. Columns of ``df`` that have one of the new names are replaced.
     """
     added = StructType.fromDDL(schema)
     kept = [c for c in df.columns if c not in added.names]
-    carried = df.select(*(df[c] for c in kept), df[text].cast("string").alias("__text"))
+    source = df[text].cast(of) if of else df[text]
+    carried = df.select(*(df[c] for c in kept), source.alias("__text"))
     names = [*kept, *added.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

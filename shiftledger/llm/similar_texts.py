@@ -9,10 +9,10 @@ so the work goes in steps that each lose no link:
    group are compared. Sets of nearly the same size use the same number of groups,
    chosen so that the chance to miss a link at the threshold is below 1e-6.
    Short texts use their smallest hashes instead, of which linked ones share one.
-2. *Stars.* Each block's texts are compared with its smallest document id. This joins a
-   large group of near copies with as many comparisons as it has members.
-3. *Tree.* Where a block still holds texts of different groups, their counts of shingles
-   per hash group are points in a packed R-tree. The overlap of two sets is at most the
+2. *Stars.* Each block's texts are compared with its hub, the smallest document id. This
+   joins a large group of near copies with as many comparisons as it has members.
+3. *Tree.* Where the texts around one hub are still in different groups, their counts of
+   shingles per hash group are points in a packed R-tree. The overlap of two sets is at most the
    sum of the coordinate-wise minima of their counts; a tree node has the largest counts
    of its points, so whole subtrees are ruled out by the same sum.
 4. *Check.* Pairs that survive are compared on their real shingle sets.
@@ -37,9 +37,9 @@ WORDS = 5
 PERCENT = 80  # similarity from which two texts are linked
 SMALL = 64  # sets up to this size are blocked by their smallest hashes
 BAND = 1.5  # ratio of the largest to the smallest size of one band
-DIMENSIONS = 64
+DIMENSIONS = 128
 FANOUT = 16
-BLOCK_ROWS = 2000  # larger blocks are split, and their parts compared pairwise
+STAR_ROWS = 2000  # larger stars are split, and their parts compared pairwise
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +74,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = block.last - block.first
             rows = np.repeat(np.arange(n), np.diff(begins))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
-            groups = rows * DIMENSIONS + (hashes >> np.uint64(58)).astype(np.int64)
+            groups = rows * DIMENSIONS + (hashes >> np.uint64(57)).astype(np.int64)
             sizes.append(np.diff(begins))
             sets.append(mix(sums[begins[1:]] - sums[begins[:-1]]).view(np.int64))
             counts.append(np.bincount(groups, minlength=n * DIMENSIONS).astype(np.int32))
@@ -140,7 +140,7 @@ def _emit_blocks(percent: int):
 
 
 def _shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (block, doc_id): those of blocks with several documents, each with the first one.
+    """From rows sorted by (block, doc_id): each document that isn't its block's first, with that first one.
 
     Only one row is carried from batch to batch, however long a block is.
     """
@@ -157,7 +157,7 @@ def _shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             hubs = np.where(begin < 0, last_hub, hubs)
         member = ~starts & fresh & (ids != hubs)
         last_block, last_id, last_hub = keys[-1], ids[-1], hubs[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(x[member]) for x in (keys, ids, hubs)], names=["block", "doc_id", "hub"])
+        yield pa.RecordBatch.from_arrays([pa.array(hubs[member]), pa.array(ids[member])], names=["hub", "doc_id"])
 
 
 class CountTree:
@@ -274,15 +274,18 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         docs.mapInArrow(_emit_blocks(percent), "block bigint, doc_id bigint")
         .repartition("block")
         .sortWithinPartitions("block", "doc_id")
-        .mapInArrow(_shared_blocks, "block bigint, doc_id bigint, hub bigint"),
+        .mapInArrow(_shared_blocks, "hub bigint, doc_id bigint")
+        .distinct(),
         "shared-blocks",
     )
     hubs = same.select(F.col("doc_id").alias("hub"), F.col("rep").alias("hub_rep"))
-    stars = shared.select("hub", "doc_id").distinct().join(hubs, "hub").join(same, "doc_id").where("hub_rep <> rep")
-    stars = save(stars.select(F.least("hub_rep", "rep").alias("a"), F.greatest("hub_rep", "rep").alias("b")).distinct(), "stars")
-
-    everyone = shared.select("block", "doc_id").union(shared.select("block", "hub").distinct())
-    involved = stars.select("a").union(stars.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    spokes = save(
+        shared.join(hubs, "hub").join(same, "doc_id").where("hub_rep <> rep").select(F.col("hub_rep").alias("hub"), "rep").distinct(),
+        "stars",
+    )
+    stars = spokes.select(F.least("hub", "rep").alias("a"), F.greatest("hub", "rep").alias("b")).distinct()
+    members = spokes.union(spokes.select("hub", "hub").distinct())
+    involved = members.select(F.col("rep").alias("doc_id")).distinct()
     texts = save(docs.join(involved, "doc_id"), "candidate-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -296,16 +299,16 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = verified(stars).union(copies)
     first = save(connected_components(links), "star-components")
 
-    named = everyone.join(same, "doc_id").join(first.withColumnRenamed("node", "rep"), "rep", "left")
-    named = named.select("block", "rep", F.coalesce("component", "rep").alias("component")).distinct()
+    named = members.join(first.withColumnRenamed("node", "rep"), "rep", "left")
+    named = named.select("hub", "rep", F.coalesce("component", "rep").alias("component"))
     mixed = (
-        named.groupBy("block").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high").select("block", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("parts"))
+        named.groupBy("hub").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("hub", F.ceil(F.col("n") / STAR_ROWS).cast("int").alias("parts"))
     )
     own, other = F.pmod(F.xxhash64("rep"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     parts = (
-        named.join(mixed, "block").select("block", "rep", "component", own.alias("own"), other.alias("other"))
-        .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "rep", "component")
+        named.join(mixed, "hub").select("hub", "rep", "component", own.alias("own"), other.alias("other"))
+        .select(F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "rep", "component")
         .join(sets.select("rep", "n_shingles", "counts"), "rep")
         .select("part", "rep", "component", "n_shingles", "counts")
     )
