@@ -32,12 +32,12 @@ from shiftledger.sources.tables import read_table
 # Pieces of text that are encoded on their own: contractions, words, numbers, signs, spaces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_PIECES = 300_000  # encodings of pieces that a worker remembers
-KEPT_STATES = 200_000
+KEPT_PIECES = 500_000  # encodings of pieces that a worker remembers
+KEPT_STATES = 400_000
 
 
 class _Memo(dict):
-    """A dictionary that computes what it lacks, and starts anew when it is full."""
+    """A dictionary that computes what it lacks, and remembers up to ``size`` results."""
 
     def __init__(self, compute, size: int) -> None:
         super().__init__()
@@ -45,9 +45,8 @@ class _Memo(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) >= self.size:
-            self.clear()
-        self[key] = value
+        if len(self) < self.size:
+            self[key] = value
         return value
 
 
@@ -56,22 +55,27 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
+        self.coded = {token: np.int32(i).tobytes() for token, i in ranks.items()}
         self.longest = max(map(len, ranks))
         self.begins = {token[:n] for token in ranks for n in range(1, len(token))}
         self.fits = _Memo(self._fits, 1_000_000)
         self.steps = _Memo(self._step, KEPT_STATES)
         self.lengths = _Memo(self._lengths, KEPT_STATES)
+        self.rests = _Memo(self._rest, KEPT_STATES)
 
     def merge(self, piece: bytes) -> list[bytes]:
         """The encoding by definition: merge the neighbours of the lowest rank until none is left."""
+        rank, never = self.ranks.get, 1 << 40
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            pairs = [self.ranks.get(a + b, 1 << 40) for a, b in zip(parts, parts[1:], strict=False)]
-            lowest = min(pairs)
-            if lowest == 1 << 40:
-                break
+        pairs = [rank(piece[i : i + 2], never) for i in range(len(piece) - 1)]
+        while pairs and (lowest := min(pairs)) < never:
             at = pairs.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(pairs):
+                pairs[at] = rank(parts[at] + parts[at + 1], never)
         return parts
 
     def _fits(self, pair: tuple[bytes, bytes]) -> bool:
@@ -97,14 +101,14 @@ class Transducer:
             lengths = self.lengths[pending]
             live = [i for i in range(1, len(pending) + 1) if i == len(pending) or pending[i:] in self.begins]
             firsts = {self._first(lengths, i) for i in live}
-            if len(firsts) > 1 or len(live) == 1 and live[0] == 0:
+            if len(firsts) > 1:
                 break
             size = firsts.pop()
-            told.append(self.ranks[pending[:size]])
+            told.append(self.coded[pending[:size]])
             pending = pending[size:]
             if not pending:
                 break
-        return pending, np.array(told, np.int32).tobytes()
+        return pending, b"".join(told)
 
     @staticmethod
     def _first(lengths: tuple[int, ...], end: int) -> int:
@@ -112,20 +116,23 @@ class Transducer:
             end -= lengths[end]
         return end
 
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of one piece, as 32-bit integers."""
-        if piece in self.ranks:
-            return np.int32(self.ranks[piece]).tobytes()
-        pending, out = b"", []
-        for byte in piece:
-            pending, told = self.steps[pending, byte]
-            if told:
-                out.append(told)
+    def _rest(self, pending: bytes) -> bytes:
+        """The ids of what is pending when the piece ends."""
         rest, lengths, end = [], self.lengths[pending], len(pending)
         while end:
-            rest.append(self.ranks[pending[end - lengths[end] : end]])
+            rest.append(self.coded[pending[end - lengths[end] : end]])
             end -= lengths[end]
-        return b"".join(out) + np.array(rest[::-1], np.int32).tobytes()
+        return b"".join(rest[::-1])
+
+    def encode(self, piece: bytes) -> bytes:
+        """The ids of one piece, as 32-bit integers."""
+        if piece in self.coded:
+            return self.coded[piece]
+        pending, out, steps = b"", b"", self.steps
+        for byte in piece:
+            pending, told = steps[pending, byte]
+            out += told
+        return out + self.rests[pending]
 
 
 class Codec:
