@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -28,3 +29,27 @@ def with_text_columns(
             yield pa.RecordBatch.from_arrays([*columns[:-1], *compute(columns[-1])], names=names)
 
     return carried.mapInArrow(run, StructType([*carried.schema.fields[:-1], *added.fields]))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 1) -> Iterator[pa.Table]:
+    """Tables of ``rows`` rows or more that end where a group ends.
+
+    ``batches`` are sorted by their first column, an integer that numbers the groups.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        if sum(map(len, held)) >= rows:
+            cut = int(np.searchsorted(batch.column(0).to_numpy(), held[-1].column(0)[-1].as_py(), side="right"))
+            if cut < len(batch):
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def edges_of(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins, and the end of the last."""
+    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftledger.llm.arrow import whole_groups
 from shiftledger.llm.storage import save
 from shiftledger.llm.texts import Block, blocks, mix, powers, prefix_hashes
 from shiftledger.sources.tables import read_table
@@ -219,8 +220,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Equal strings have one anchor, so parts can be searched together or apart.
     """
 
-    def spans(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(parts)
+    def spans(table: pa.Table) -> pa.RecordBatch:
         ids, places, lead, tail = (table[c].to_numpy() for c in ("row_id", "place", "lead", "tail"))
         segments = np.frombuffer(b"".join(table["segment"].to_pylist()), np.uint8).reshape(-1, REACH + LENGTH)
         frame = np.arange(REACH + LENGTH)
@@ -232,19 +232,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = places[row[last]] - REACH + column[last] + LENGTH
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[row[first]], begin, end)], names=["row_id", "begin", "end"])
 
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        parts = batch.column(0).to_numpy()
-        if sum(map(len, held)) >= SEARCH_ROWS:
-            cut = int(np.searchsorted(parts, held[-1].column(0)[-1].as_py(), side="right"))
-            if cut < len(batch):
-                yield spans([*held, batch.slice(0, cut)])
-                held, batch = [], batch.slice(cut)
-        held.append(batch)
-    if held:
-        yield spans(held)
+    return map(spans, whole_groups(batches, SEARCH_ROWS))
 
 
 def _keep(column: pa.Array, spans: pa.Array) -> list[pa.Array]:

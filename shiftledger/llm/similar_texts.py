@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.llm.arrow import edges_of, whole_groups
 from shiftledger.llm.components import connected_components
 from shiftledger.llm.storage import save
 from shiftledger.llm.texts import Block, blocks, combine, mix, word_hashes
@@ -206,7 +207,7 @@ def _tree_pairs(percent: int):
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         keys = table["part"].to_numpy()
-        edges = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+        edges = edges_of(keys)
         ids, groups, sizes = (table[c].to_numpy() for c in ("rep", "component", "n_shingles"))
         points = _points(table["counts"].combine_chunks())
         left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -219,22 +220,7 @@ def _tree_pairs(percent: int):
                 right.append(ids[a:b][p[apart]])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], names=["a", "b"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            keys = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last part may go on in the next batch
-            if cut or (held and held[-1].column(0)[-1].as_py() != keys[0]):
-                held.append(batch.slice(0, cut))
-                yield pairs(pa.Table.from_batches(held))
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield pairs(pa.Table.from_batches(held))
-
-    return run
+    return lambda batches: map(pairs, whole_groups(batches))
 
 
 def _verify(percent: int):
