@@ -87,7 +87,7 @@ def salary_changes(staging: DataFrame) -> DataFrame:
         "load_date",
         F.col("prev_salary").alias("old_salary"),
         F.col("salary").alias("new_salary"),
-        (F.lit(100.0) * (F.col("salary") - F.col("prev_salary")) / F.col("prev_salary")).alias("change_pct"),
+        F.try_divide(F.lit(100.0) * (F.col("salary") - F.col("prev_salary")), F.col("prev_salary")).alias("change_pct"),
     )
 
 

@@ -146,13 +146,13 @@ def checkin_hour_profile(timesheets: DataFrame) -> DataFrame:
 
 
 def work_streaks(timesheets: DataFrame) -> DataFrame:
-    """Per employee: distinct work days and the longest run of consecutive days.
+    """Per employee: distinct work days and the longest run of consecutive days; rows without a date don't count.
 
     Gaps and islands: over an employee's distinct dates in order, ``date -
     row_number`` is constant within a run. The window holds one employee's
     distinct dates, which the calendar bounds, however many rows they have.
     """
-    days = timesheets.where(F.col("employee_id").isNotNull()).select("employee_id", "date").distinct()
+    days = timesheets.where("employee_id IS NOT NULL AND date IS NOT NULL").select("employee_id", "date").distinct()
     w = Window.partitionBy("employee_id").orderBy("date")
     islands = days.withColumn("_island", F.date_sub(F.col("date"), F.row_number().over(w).cast("int")))
     runs = islands.groupBy("employee_id", "_island").agg(

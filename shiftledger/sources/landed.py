@@ -75,7 +75,7 @@ def _typed(text: Column, kind: str) -> tuple[Column, Column]:
         ok = ok & value.isNotNull()
     elif kind == "whole_decimal":
         ok = text.rlike(WHOLE_DECIMAL)
-        value = F.when(ok, text.try_cast("decimal(38,18)").cast("bigint"))
+        value = F.when(ok, text.try_cast("decimal(38,18)").try_cast("bigint"))
         ok = ok & value.isNotNull()
     elif kind == "date":
         value = F.when(text.rlike(ISO_DATE), text.try_cast("date"))

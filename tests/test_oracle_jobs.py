@@ -12,10 +12,8 @@ JOBS = {
     "month_spine": mart_jobs.month_spine,
     "active_months": mart_jobs.active_months,
     "active_timesheets": mart_jobs.active_timesheets,
-    "employee_monthly_hours": mart_jobs.employee_monthly_hours,
     "branch_monthly_hours": mart_jobs.branch_monthly_hours,
     "employee_daily_hours": mart_jobs.employee_daily_hours,
-    "branch_monthly_salary": mart_jobs.branch_monthly_salary,
     "missing_punch_rate": mart_jobs.missing_punch_rate,
     "cost_per_hour": mart_jobs.cost_per_hour,
     "daily_hours_cap": mart_jobs.daily_hours_cap,
