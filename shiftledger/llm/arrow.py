@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+SLICE_ROWS = 1000  # rows whose results are in memory at once
+
 
 def with_text_columns(
     df: DataFrame, text: str, schema: str, compute: Callable[[pa.Array], list[pa.Array]], of: str | None = "string"
@@ -25,8 +27,9 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = batch.columns
-            yield pa.RecordBatch.from_arrays([*columns[:-1], *compute(columns[-1])], names=names)
+            for start in range(0, len(batch), SLICE_ROWS):
+                columns = batch.slice(start, SLICE_ROWS).columns
+                yield pa.RecordBatch.from_arrays([*columns[:-1], *compute(columns[-1])], names=names)
 
     return carried.mapInArrow(run, StructType([*carried.schema.fields[:-1], *added.fields]))
 

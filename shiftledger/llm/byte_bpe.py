@@ -7,9 +7,8 @@ them begins some token of the vocabulary; once the encodings up to all these pla
 begin with the same token, it is final. The lookahead is thus bounded by the longest
 token. States and their transitions are made when they are first met and then kept.
 
-Two facts carry this: a sequence of tokens is the BPE encoding of its bytes if and only
-if each two neighbours are the encoding of theirs, and so every part of an encoding is
-the encoding of its own bytes.
+This rests on a property of BPE: every part of an encoding is the encoding of its own
+bytes, so what follows a final token is encoded as if the token weren't there.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import base64
 import codecs
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +31,28 @@ from shiftledger.sources.tables import read_table
 # Pieces of text that are encoded on their own: contractions, words, numbers, signs, spaces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_PIECES = 500_000  # encodings of pieces that a worker remembers
-KEPT_STATES = 400_000
+KEPT_PIECES = 200_000  # encodings of pieces that a worker remembers
+KEPT_STATES = 120_000
 
 
 class _Memo(dict):
-    """A dictionary that computes what it lacks, and remembers up to ``size`` results."""
+    """A dictionary that computes what it lacks, and forgets what went unused for longest.
+
+    When it is full, its entries become the old ones; those used again come back.
+    """
 
     def __init__(self, compute, size: int) -> None:
         super().__init__()
-        self.compute, self.size = compute, size
+        self.compute, self.size, self.old = compute, size, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) < self.size:
-            self[key] = value
+        value = self.old.pop(key, None)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.size:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
         return value
 
 
@@ -56,11 +62,9 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.coded = {token: np.int32(i).tobytes() for token, i in ranks.items()}
-        self.longest = max(map(len, ranks))
         self.begins = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.fits = _Memo(self._fits, 1_000_000)
         self.steps = _Memo(self._step, KEPT_STATES)
-        self.lengths = _Memo(self._lengths, KEPT_STATES)
+        self.firsts = _Memo(lambda text: len(self.merge(text)[0]), KEPT_STATES)
         self.rests = _Memo(self._rest, KEPT_STATES)
 
     def merge(self, piece: bytes) -> list[bytes]:
@@ -78,51 +82,22 @@ class Transducer:
                 pairs[at] = rank(parts[at] + parts[at + 1], never)
         return parts
 
-    def _fits(self, pair: tuple[bytes, bytes]) -> bool:
-        return self.merge(pair[0] + pair[1]) == [*pair]
-
-    def _lengths(self, pending: bytes) -> tuple[int, ...]:
-        """For each prefix of ``pending``, the length of the last token of its encoding."""
-        if not pending:
-            return (0,)
-        before, n = self.lengths[pending[:-1]], len(pending)
-        for size in range(min(n, self.longest), 0, -1):
-            token = pending[n - size :]
-            if token in self.ranks:
-                start = n - size
-                if (self.merge(token) == [token]) if not start else self.fits[pending[start - before[start] : start], token]:
-                    return (*before, size)
-        raise ValueError(f"no token ends {pending!r}")
-
     def _step(self, key: tuple[bytes, int]) -> tuple[bytes, bytes]:
         """The next state, and the ids told on the way as 32-bit integers."""
-        pending, told = key[0] + bytes([key[1]]), []
-        while pending not in self.begins:
-            lengths = self.lengths[pending]
-            live = [i for i in range(1, len(pending) + 1) if i == len(pending) or pending[i:] in self.begins]
-            firsts = {self._first(lengths, i) for i in live}
-            if len(firsts) > 1:
+        pending, told = key[0] + bytes([key[1]]), b""
+        while pending and pending not in self.begins:
+            live = [i for i in range(1, len(pending)) if pending[i:] in self.begins]
+            sizes = {self.firsts[pending[:i]] for i in (*live, len(pending))}
+            if len(sizes) > 1:
                 break
-            size = firsts.pop()
-            told.append(self.coded[pending[:size]])
+            size = sizes.pop()
+            told += self.coded[pending[:size]]
             pending = pending[size:]
-            if not pending:
-                break
-        return pending, b"".join(told)
-
-    @staticmethod
-    def _first(lengths: tuple[int, ...], end: int) -> int:
-        while end > lengths[end]:
-            end -= lengths[end]
-        return end
+        return pending, told
 
     def _rest(self, pending: bytes) -> bytes:
         """The ids of what is pending when the piece ends."""
-        rest, lengths, end = [], self.lengths[pending], len(pending)
-        while end:
-            rest.append(self.coded[pending[end - lengths[end] : end]])
-            end -= lengths[end]
-        return b"".join(rest[::-1])
+        return b"".join(map(self.coded.__getitem__, self.merge(pending))) if pending else b""
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of one piece, as 32-bit integers."""
@@ -139,11 +114,15 @@ class Codec:
     """Encodes whole texts and decodes ids."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT) -> None:
-        self.transducer = Transducer(ranks)
+        self.ranks = ranks
         self.pieces = regex.compile(split)
         self.known = _Memo(lambda piece: self.transducer.encode(piece.encode()), KEPT_PIECES)
         self.tokens = {i: token for token, i in ranks.items()}
 
+    @cached_property
+    def transducer(self) -> Transducer:
+        return Transducer(self.ranks)
+
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.known.__getitem__, self.pieces.findall(text))), np.int32)
 
@@ -176,9 +155,10 @@ def read_ranks(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, ranks, text: str = "text", ids: str = "input_ids") -> DataFrame:
+def encode(docs: DataFrame, ranks, text: str = "text", ids: str = "input_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text, without special tokens.
 
+    With ``decoded``, a column of that name holds what the ids decode to, as a check.
     Null and empty texts have no tokens. Bytes that aren't UTF-8 are read as U+FFFD.
     """
 
@@ -186,9 +166,10 @@ def encode(docs: DataFrame, ranks, text: str = "text", ids: str = "input_ids") -
         codec = _codec(ranks.value)
         found = [codec.encode(t.as_py().decode("utf-8", "replace")) if t.is_valid else np.zeros(0, np.int32) for t in column.cast(pa.binary())]
         offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))]
+        out = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))]
+        return [*out, pa.array(["".join(codec.decode(x.tolist())) for x in found], pa.string())] if decoded else out
 
-    return with_text_columns(docs, text, f"`{ids}` array<int>", compute)
+    return with_text_columns(docs, text, f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else ""), compute)
 
 
 def decode(docs: DataFrame, ranks, ids: str = "input_ids", text: str = "decoded") -> DataFrame:
@@ -205,7 +186,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's tokens, and the digest of what they decode to."""
     ranks = read_ranks(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, ranks).select("doc_id", "input_ids"), ranks).select(
+    return encode(docs, ranks, decoded="decoded").select(
         "doc_id",
         F.size("input_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("input_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
