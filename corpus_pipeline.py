@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.llm import byte_bpe, mixture, repeated_passages, similar_texts, toxicity
-from shiftledger.llm.storage import save
+from shiftledger.llm.storage import broadcast_if_small, save
 from shiftledger.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
         ),
         "near-copies",
     )
-    marked = docs.join(told, docs["doc_id"] == F.col("__id"), "left")
+    marked = docs.join(broadcast_if_small(told), docs["doc_id"] == F.col("__id"), "left")
     once = marked.where("__id IS NULL").select(*docs.columns)
     repeated = marked.where("NOT __copy").select(*docs.columns).dropDuplicates(["doc_id"])
     return once.union(repeated)
@@ -55,11 +55,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     ranks = byte_bpe.read_ranks(spark)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select(
+    tokens = byte_bpe.encode(docs.withColumn("__given", F.xxhash64(F.coalesce("text", F.lit("")))), ranks, decoded="__decoded")
+    return tokens.select(
         "doc_id", "lang", "source", "input_ids",
         F.size("input_ids").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        (F.xxhash64("__decoded") == F.col("__given")).alias("round_trip"),
     )
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.arrow import edges_of, whole_groups
 from shiftledger.llm.components import connected_components
-from shiftledger.llm.storage import save
+from shiftledger.llm.storage import broadcast_if_small, save
 from shiftledger.llm.texts import Block, blocks, combine, mix, word_hashes
 from shiftledger.sources.tables import read_table
 
@@ -271,8 +271,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     stars = spokes.select(F.least("hub", "rep").alias("a"), F.greatest("hub", "rep").alias("b")).distinct()
     members = spokes.union(spokes.select("hub", "hub").distinct())
-    involved = members.select(F.col("rep").alias("doc_id")).distinct()
-    texts = save(docs.join(involved, "doc_id"), "candidate-texts")
+    involved = save(members.select(F.col("rep").alias("doc_id")).distinct(), "candidates")
+    texts = save(docs.join(broadcast_if_small(involved), "doc_id"), "candidate-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")

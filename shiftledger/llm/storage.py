@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.session import new_run_folder
 
@@ -16,3 +17,11 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A written table of a few narrow columns, to be broadcast if it has at most ``rows`` rows.
+
+    The other side of a join then stays where it is. A larger table is shuffled.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
