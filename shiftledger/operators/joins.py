@@ -19,10 +19,9 @@ BROADCAST_MAX_ROWS = 2_000_000
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
-    The count stops reading once it passes the bound, so the check itself is
-    cheap even when the answer is no.
+    Every task counts its own rows, so no rows are moved for the check.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
