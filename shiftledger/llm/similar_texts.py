@@ -302,7 +302,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         parts.repartition("part").sortWithinPartitions("part")
         .mapInArrow(_tree_pairs(percent), "a bigint, b bigint").distinct().join(stars, ["a", "b"], "left_anti")
     )
-    components = connected_components(links.union(verified(rest)))
+    # The first components stand for all links found so far.
+    stars_found = first.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    components = connected_components(stars_found.union(verified(rest)))
     result = described.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
     return result.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "n_rows"
