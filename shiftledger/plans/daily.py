@@ -103,19 +103,11 @@ def _log(store: TableStore, run_key: str, status: str) -> None:
 
 
 def _pending(store: TableStore, run_key: str) -> bool:
-    """True when an earlier attempt of ``run_key`` started but never completed."""
+    """True when the last attempt of ``run_key`` started but never completed."""
     if not store.exists(RUN_LOG):
         return False
-    r = (
-        store.table(RUN_LOG)
-        .where(F.col("run_key") == run_key)
-        .agg(
-            F.count(F.when(F.col("status") == "started", 1)).alias("started"),
-            F.count(F.when(F.col("status") == "complete", 1)).alias("complete"),
-        )
-        .collect()[0]
-    )
-    return r.started > r.complete
+    runs = store.table(RUN_LOG).where(F.col("run_key") == run_key)
+    return runs.agg(F.max_by("status", "logged_at").alias("last")).first().last == "started"
 
 
 @dataclass

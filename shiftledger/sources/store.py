@@ -7,6 +7,9 @@ folder first and only then points the catalog entry at it
 table, never a half-written one, and a job that stops half-way leaves the
 previous content in place. Appends add files to the current folder.
 
+Where each table lies is also logged under the root, so that a later process,
+whose catalog may be empty, opens the same root and finds the same tables.
+
 Plain Parquet has no row-level update; a keyed update therefore computes the
 next state as a DataFrame and replaces the table with it.
 """
@@ -14,9 +17,12 @@ next state as a DataFrame and replaces the table with it.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Table property marking a table whose data the store did not write.
@@ -37,6 +43,31 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = _ident(database or "shiftledger_" + uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:12])
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        # No table can have this name, since it holds a hyphen.
+        self._places = f"{self.root}/table-places"
+        self._reopen()
+
+    def _reopen(self) -> None:
+        """Register the tables that earlier processes stored under this root."""
+        try:
+            log = self.spark.read.schema("name string, location string, attached boolean, at bigint").parquet(self._places)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        for row in log.groupBy("name").agg(F.max_by(F.struct("location", "attached"), "at").alias("last")).collect():
+            if not self.exists(row.name):
+                self._create(row.name, row.last.location, row.last.attached)
+
+    def _create(self, name: str, location: str, attached: bool) -> None:
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}' "
+            f"TBLPROPERTIES ('{_ATTACHED}' = '{str(attached).lower()}')"
+        )
+
+    def _log_place(self, name: str, location: str, attached: bool) -> None:
+        row = {"name": name, "location": location, "attached": attached, "at": time.time_ns()}
+        self.spark.range(1).coalesce(1).select(*(F.lit(v).alias(c) for c, v in row.items())).write.mode("append").parquet(self._places)
 
     def qualified(self, name: str) -> str:
         return f"{self.database}.{_ident(name)}"
@@ -74,8 +105,8 @@ class TableStore:
         moves the table to a folder of its own, and an append to a table that
         is still attached writes the combined rows to such a folder.
         """
-        q = self.qualified(name)
-        self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}' TBLPROPERTIES ('{_ATTACHED}' = 'true')")
+        self._create(name, path, attached=True)
+        self._log_place(name, path, attached=True)
         return self.table(name)
 
     def is_attached(self, name: str) -> bool:
@@ -99,7 +130,8 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{folder}'")
             self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('{_ATTACHED}' = 'false')")
         else:
-            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{folder}'")
+            self._create(name, folder, attached=False)
+        self._log_place(name, folder, attached=False)
         return self.table(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:

@@ -1,5 +1,10 @@
 """The table store: replacing moves the table atomically, pinned readers keep their version."""
 
+import subprocess
+import sys
+from pathlib import Path
+
+from shiftledger.plans.daily import EMPLOYEES, TIMESHEETS, _log, daily_refresh
 from shiftledger.sources.store import TableStore
 
 
@@ -40,3 +45,40 @@ def test_attached_source_is_never_written(spark, scratch):
     assert sorted(os.listdir(source)) == before
     store.append("t", spark.range(9, 10))
     assert store.table("t").count() == 6
+
+
+CONTINUE = """
+import sys
+from shiftledger.session import build_session
+from shiftledger.sources.store import TableStore
+root = sys.argv[1]
+spark = build_session("local[1]", conf={"spark.sql.warehouse.dir": root + "-warehouse"})
+store = TableStore(spark, root + "/store")
+assert sorted(r.id for r in store.table("t").collect()) == [5, 6, 7]
+assert store.is_attached("given") and store.table("given").count() == 3
+store.append("t", spark.range(8, 9))
+store.replace("new", spark.range(2))
+"""
+
+
+def test_a_later_process_finds_the_tables_and_goes_on(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/given")
+    store = TableStore(spark, f"{scratch}/store")
+    store.attach("given", f"{scratch}/given")
+    store.replace("t", spark.range(2))
+    store.replace("t", spark.range(5, 8))
+    subprocess.run([sys.executable, "-c", CONTINUE, scratch], cwd=Path(__file__).parents[1], check=True, timeout=120)
+    again = TableStore(spark, f"{scratch}/store")
+    assert sorted(r.id for r in again.table("t").collect()) == [5, 6, 7, 8]
+    assert again.table("new").count() == 2
+
+
+def test_only_the_first_rerun_after_a_stop_rebuilds(spark, scratch):
+    store = TableStore(spark, scratch)
+    employees = spark.sql("SELECT 1L employee_id, 1L branch_id, 100L salary, DATE'2023-01-01' join_date, CAST(NULL AS DATE) resign_date")
+    timesheets = spark.sql("SELECT 1L timesheet_id, 1L employee_id, DATE'2023-01-02' date, 28800L checkin, 57600L checkout")
+    store.replace(EMPLOYEES, employees)
+    store.replace(TIMESHEETS, timesheets)
+    assert daily_refresh(store, employees, timesheets, "day").rebuilt
+    _log(store, "day", "started")  # a run that stopped before its end
+    assert [daily_refresh(store, employees, timesheets, "day").rebuilt for _ in range(2)] == [True, False]
