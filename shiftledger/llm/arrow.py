@@ -10,6 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SLICE_ROWS = 1000  # rows whose results are in memory at once
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARKS_LIMIT = "67108864b"  # what a session reports that sets no limit of its own
+BATCH_BYTES = "4m"
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``df.mapInArrow`` with small batches, so that long texts don't fill an executor's memory.
+
+    Every task holds several copies of a batch, in the JVM and in Python, and Spark lets one
+    grow to 64 MB. The limit is lowered for the session, unless it has set its own.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_LIMIT) == SPARKS_LIMIT:
+        conf.set(BATCH_LIMIT, BATCH_BYTES)
+    return df.mapInArrow(run, schema)
 
 
 def with_text_columns(
@@ -31,7 +46,7 @@ def with_text_columns(
                 columns = batch.slice(start, SLICE_ROWS).columns
                 yield pa.RecordBatch.from_arrays([*columns[:-1], *compute(columns[-1])], names=names)
 
-    return carried.mapInArrow(run, StructType([*carried.schema.fields[:-1], *added.fields]))
+    return map_batches(carried, run, StructType([*carried.schema.fields[:-1], *added.fields]))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 1) -> Iterator[pa.Table]:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftledger.llm.arrow import whole_groups
+from shiftledger.llm.arrow import map_batches, whole_groups
 from shiftledger.llm.storage import save
 from shiftledger.llm.texts import Block, blocks, mix, powers, prefix_hashes
 from shiftledger.sources.tables import read_table
@@ -267,15 +267,15 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     row_id = F.xxhash64(*[docs[c] for c in docs.columns if c != text and not c.startswith("__")], docs[text])
     texts = docs.select(row_id.alias("row_id"), docs[text].cast("string").alias("text"))
     anchors = (
-        texts.mapInArrow(_emit_anchors, "anchor bigint, around bigint, row_id bigint, place int")
+        texts.transform(map_batches, _emit_anchors, "anchor bigint, around bigint, row_id bigint, place int")
         .repartition("anchor").sortWithinPartitions("anchor", "around")
     )
-    marks = save(anchors.mapInArrow(_repeated_anchors, "row_id bigint, place int, equal boolean, search boolean"), "anchors")
+    marks = save(anchors.transform(map_batches, _repeated_anchors, "row_id bigint, place int, equal boolean, search boolean"), "anchors")
 
     searched = marks.where("search").groupBy("row_id").agg(F.collect_set("place").alias("places"))
     segments = save(
         texts.where(F.octet_length("text") >= LENGTH).join(searched, "row_id").select("row_id", "text", "places")
-        .mapInArrow(_segments, "anchor bigint, row_id bigint, place bigint, lead bigint, tail bigint, segment binary"),
+        .transform(map_batches, _segments, "anchor bigint, row_id bigint, place bigint, lead bigint, tail bigint, segment binary"),
         "segments",
     )
     # An anchor with very many kinds of surroundings is searched in pairs of parts.
@@ -289,7 +289,7 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         F.xxhash64("anchor", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
         "row_id", "place", "lead", "tail", "segment",
     )
-    found = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(_search, "row_id bigint, begin bigint, end bigint")
+    found = dealt.repartition("part").sortWithinPartitions("part").transform(map_batches, _search, "row_id bigint, begin bigint, end bigint")
 
     equal = marks.where("equal").select("row_id", (F.col("place").cast("long") - REACH).alias("begin"), (F.col("place").cast("long") + LENGTH).alias("end"))
     spans = equal.union(found).groupBy("row_id").agg(F.collect_set(F.struct("begin", "end")).alias("__spans"))
@@ -306,7 +306,7 @@ def _apply(docs: DataFrame, row_id, text: str, spans: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *_keep(batch.column(at), batch.column(len(names) - 3))], names=names)
 
     schema = StructType([*docs.schema.fields, *StructType.fromDDL("kept binary, n_removed bigint, n_spans bigint").fields])
-    return joined.mapInArrow(run, schema)
+    return joined.transform(map_batches, run, schema)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

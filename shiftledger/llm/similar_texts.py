@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrow import edges_of, whole_groups
+from shiftledger.llm.arrow import edges_of, map_batches, whole_groups
 from shiftledger.llm.components import connected_components
 from shiftledger.llm.storage import broadcast_if_small, save
 from shiftledger.llm.texts import Block, blocks, combine, mix, word_hashes
@@ -246,7 +246,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     described = save(
-        docs.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, set_hash bigint, counts binary"), "shingle-sets"
+        docs.transform(map_batches, _describe, "doc_id bigint, n_shingles bigint, set_hash bigint, counts binary"), "shingle-sets"
     )
     equal = described.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
         F.min("doc_id").alias("rep"), F.first("counts").alias("counts")
@@ -257,10 +257,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "equal-sets",
     )
     shared = save(
-        docs.mapInArrow(_emit_blocks(percent), "block bigint, doc_id bigint")
+        docs.transform(map_batches, _emit_blocks(percent), "block bigint, doc_id bigint")
         .repartition("block")
         .sortWithinPartitions("block", "doc_id")
-        .mapInArrow(_shared_blocks, "hub bigint, doc_id bigint")
+        .transform(map_batches, _shared_blocks, "hub bigint, doc_id bigint")
         .distinct(),
         "shared-blocks",
     )
@@ -277,7 +277,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         return save(
-            pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify(percent), "a bigint, b bigint"),
+            pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").transform(map_batches, _verify(percent), "a bigint, b bigint"),
             "links",
         )
 
@@ -300,7 +300,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     rest = (
         parts.repartition("part").sortWithinPartitions("part")
-        .mapInArrow(_tree_pairs(percent), "a bigint, b bigint").distinct().join(stars, ["a", "b"], "left_anti")
+        .transform(map_batches, _tree_pairs(percent), "a bigint, b bigint").distinct().join(stars, ["a", "b"], "left_anti")
     )
     # The first components stand for all links found so far.
     stars_found = first.select(F.col("node").alias("a"), F.col("component").alias("b"))
