@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrow import with_text_columns
+from shiftledger.llm.arrow import edges_of, with_text_columns
 from shiftledger.llm.texts import Block, blocks, combine, word_hashes
 from shiftledger.sources.tables import read_table
 
@@ -81,15 +81,23 @@ def ftrl(
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fit one model on all rows of this one task; the intercept is feature -1."""
-    table = pa.Table.from_batches(list(batches)).combine_chunks()
-    labels = table["toxic"].to_numpy()
-    lists = table["features"].combine_chunks()
-    lengths = np.diff(lists.offsets.to_numpy())
-    names, ids, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    common = uses >= 5  # a feature of fewer texts says nothing about others
-    renumbered = np.where(common, np.cumsum(common) - 1, -1)[ids]
-    names = names[common]
-    examples = [np.append(x[x >= 0], len(names)) for x in np.split(renumbered, np.cumsum(lengths)[:-1])]
+    batches = [b for b in batches if len(b)]
+    if not batches:
+        return
+    labels = np.concatenate([b["toxic"].to_numpy() for b in batches])
+    ids = np.concatenate([b["features"].flatten().to_numpy() for b in batches])
+    ids.sort()
+    edges = edges_of(ids)
+    names = ids[edges[:-1][np.diff(edges) >= 5]]  # a feature of fewer texts says nothing about others
+    del ids, edges
+    known = np.append(names, -1)
+    examples = []
+    for batch in batches:
+        lists = batch["features"]
+        ends = np.cumsum(np.diff(lists.offsets.to_numpy()))
+        for features in np.split(lists.flatten().to_numpy(), ends[:-1]):
+            at = np.searchsorted(names, features)
+            examples.append(np.append(at[known[at] == features], len(names)).astype(np.int32))
     weights = ftrl(examples, labels, len(names) + 1)
     used = np.flatnonzero(weights[:-1])
     yield pa.RecordBatch.from_arrays(
