@@ -77,7 +77,7 @@ def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _seeded_store(spark: SparkSession, tables_dir: str, purpose: str, with_mart: bool = False) -> TableStore:
+def seeded_store(spark: SparkSession, tables_dir: str, purpose: str, with_mart: bool = False) -> TableStore:
     """A new store whose employees and timesheets are the given tables, attached without copying.
 
     The first change to a table moves it into the store's own folder; the
@@ -94,7 +94,7 @@ def _seeded_store(spark: SparkSession, tables_dir: str, purpose: str, with_mart:
 
 def keyed_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored employees with every updated key's columns set from the batch."""
-    store = _seeded_store(spark, tables_dir, "keyed-update")
+    store = seeded_store(spark, tables_dir, "keyed-update")
     existing = store.table(EMPLOYEES)
     changes = store.materialise(
         "employee_changes", change_ops.classify_changes(existing, employee_batch(spark, tables_dir), "employee_id")
@@ -105,7 +105,7 @@ def keyed_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored timesheets followed by the batch's new keys; no write when there are none."""
-    store = _seeded_store(spark, tables_dir, "append")
+    store = seeded_store(spark, tables_dir, "append")
     existing = store.table(TIMESHEETS)
     fresh = store.materialise(
         "new_timesheets", change_ops.new_records(existing, timesheet_batch(spark, tables_dir), "timesheet_id")
@@ -117,14 +117,14 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-or-update the employee batch into the stored employees."""
-    store = _seeded_store(spark, tables_dir, "upsert-employees")
+    store = seeded_store(spark, tables_dir, "upsert-employees")
     upsert_table(store, EMPLOYEES, employee_batch(spark, tables_dir), "employee_id")
     return store.table(EMPLOYEES)
 
 
 def upsert_timesheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-or-update the timesheet batch into the stored timesheets."""
-    store = _seeded_store(spark, tables_dir, "upsert-timesheets")
+    store = seeded_store(spark, tables_dir, "upsert-timesheets")
     upsert_table(store, TIMESHEETS, timesheet_batch(spark, tables_dir), "timesheet_id")
     return store.table(TIMESHEETS)
 
@@ -140,14 +140,14 @@ def _refresh(spark: SparkSession, tables_dir: str, store: TableStore):
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily run: upsert both batches, rebuild the mart only when something changed."""
-    store = _seeded_store(spark, tables_dir, "refresh", with_mart=True)
+    store = seeded_store(spark, tables_dir, "refresh", with_mart=True)
     _refresh(spark, tables_dir, store)
     return store.table(MART)
 
 
 def incremental_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily refresh twice with the same batches; report the second run's counts."""
-    store = _seeded_store(spark, tables_dir, "noop", with_mart=True)
+    store = seeded_store(spark, tables_dir, "noop", with_mart=True)
     _refresh(spark, tables_dir, store)
     mart_before = store.location(MART)
     second = _refresh(spark, tables_dir, store)
@@ -209,7 +209,7 @@ def retroactive_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_affected_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the batches, then recompute only the mart months the changes touched."""
-    store = _seeded_store(spark, tables_dir, "affected", with_mart=True)
+    store = seeded_store(spark, tables_dir, "affected", with_mart=True)
     # The versions before the batch stay readable after the upserts replace them.
     old_emp, old_ts = store.pinned(EMPLOYEES), store.pinned(TIMESHEETS)
     old_ts_bounds = date_bounds(old_ts.select("date"))

@@ -39,6 +39,18 @@ TIMESHEETS = "timesheets"
 MART = "hourly_branch_salaries"
 RUN_LOG = "refresh_runs"
 
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table and the column that tells its rows apart."""
+
+    name: str
+    key: str
+
+
+EMPLOYEE_TABLE = KeyedTable(EMPLOYEES, "employee_id")
+TIMESHEET_TABLE = KeyedTable(TIMESHEETS, "timesheet_id")
+
 # Builds the mart from the clean employees and timesheets.
 MartBuilder = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -126,28 +138,32 @@ def daily_refresh(
     run_key: str,
     rules: MartRules = DEFAULT_RULES,
     build_mart: MartBuilder | None = None,
+    employees: KeyedTable = EMPLOYEE_TABLE,
+    timesheets: KeyedTable = TIMESHEET_TABLE,
+    mart: str = MART,
 ) -> RefreshResult:
     """Upsert both batches, then rebuild the mart only if something changed.
 
     ``build_mart`` replaces the built-in mart (for example :func:`mart_from_sql`);
-    by default it is :func:`cost_per_hour` under ``rules``.
+    by default it is :func:`cost_per_hour` under ``rules``. The other parameters
+    name the stored tables, their keys and the table that holds the mart.
     """
     if build_mart is None:
 
-        def build_mart(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
-            return cost_per_hour(employees, timesheets, rules)
+        def build_mart(staff: DataFrame, shifts: DataFrame) -> DataFrame:
+            return cost_per_hour(staff, shifts, rules)
 
     stale = _pending(store, run_key)
     _log(store, run_key, "started")
     reports = [
-        upsert_table(store, EMPLOYEES, employee_batch, "employee_id"),
-        upsert_table(store, TIMESHEETS, timesheet_batch, "timesheet_id"),
+        upsert_table(store, employees.name, employee_batch, employees.key),
+        upsert_table(store, timesheets.name, timesheet_batch, timesheets.key),
     ]
-    rebuild = stale or not store.exists(MART) or any(r.moved for r in reports)
+    rebuild = stale or not store.exists(mart) or any(r.moved for r in reports)
     if rebuild:
-        mart = build_mart(store.table(EMPLOYEES), store.table(TIMESHEETS))
-        if all(c in mart.columns for c in MART_KEY):
-            mart = mart.orderBy(*MART_KEY)
-        store.replace(MART, mart)
+        built = build_mart(store.table(employees.name), store.table(timesheets.name))
+        if all(c in built.columns for c in MART_KEY):
+            built = built.orderBy(*MART_KEY)
+        store.replace(mart, built)
     _log(store, run_key, "complete")
     return RefreshResult(reports, rebuild)
