@@ -217,10 +217,12 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated strings among aligned surroundings, from rows sorted by part.
 
-    Equal strings have one anchor, so parts can be searched together or apart.
+    Equal strings have one anchor, so parts can be searched together or apart. Parts of one
+    anchor share surroundings; each is searched once, since a second copy would equal it.
     """
 
     def spans(table: pa.Table) -> pa.RecordBatch:
+        table = table.take(np.unique(np.stack([table["row_id"], table["place"]]), axis=1, return_index=True)[1])
         ids, places, lead, tail = (table[c].to_numpy() for c in ("row_id", "place", "lead", "tail"))
         segments = np.frombuffer(b"".join(table["segment"].to_pylist()), np.uint8).reshape(-1, REACH + LENGTH)
         frame = np.arange(REACH + LENGTH)

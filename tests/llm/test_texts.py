@@ -52,15 +52,27 @@ def test_similar_groups_match_brute_force(corpus):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
-def test_exactly_the_repeated_bytes_go(corpus):
-    texts = {i: (t or "").encode() for i, t in corpus.collect()}
+def assert_exactly_the_repeated_bytes_go(docs):
+    texts = {i: (t or "").encode() for i, t in docs.collect()}
     starts = Counter(t[k : k + 200] for t in texts.values() for k in range(len(t) - 199))
-    got = {r.doc_id: bytes(r.kept) for r in repeated_passages.cut_repeats(corpus).collect()}
+    got = {r.doc_id: bytes(r.kept) for r in repeated_passages.cut_repeats(docs).collect()}
     for i, text in texts.items():
         gone = {p for k in range(len(text) - 199) if starts[text[k : k + 200]] > 1 for p in range(k, k + 200)}
         assert got[i] == bytes(b for p, b in enumerate(text) if p not in gone), i
 
 
+def test_exactly_the_repeated_bytes_go(corpus):
+    assert_exactly_the_repeated_bytes_go(corpus)
+
+
+def test_text_around_a_frequent_short_line_stays(spark):
+    rng = random.Random(11)
+    line = prose(rng, 60)[:180]
+    rows = [f"{rng.getrandbits(240):060x}{line}{rng.getrandbits(240):060x}" for _ in range(3000)]
+    rows += [f"{rng.getrandbits(240):060x}{line} and thirty more bytes that two share{i}" for i in range(2)]
+    assert_exactly_the_repeated_bytes_go(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, corpus):
     tiktoken = pytest.importorskip("tiktoken")
     from tiktoken.load import load_tiktoken_bpe
