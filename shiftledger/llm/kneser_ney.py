@@ -1,12 +1,15 @@
-"""Perplexity of texts under an interpolated modified Kneser-Ney bigram model.
-
-Spark counts words and word pairs. Each shard of the counts is written once, as arrays
-sorted by hash, to the storage that the cluster shares. Workers map these files into
-memory, so a lookup reads only the pages it needs and workers of one machine share
-them. Lookups are sorted first, and thus walk through the arrays in order.
-
-A pair's key is 32 bits of the hash of either word, the first word in front, so a
-shard holds all pairs of its first words. Words themselves have 64-bit keys.
+"""Perplexity of texts under an interpolated modified Kneser-Ney trigram model.
+
+Counting starts with the trigrams. Each distinct one adds to its context (its first two
+words) and counts once for the pair of its last two, as pairs do for single words. Equal
+keys are summed before every shuffle, so a frequent word or pair sends at most one entry
+from each task.
+
+Each shard of the counts is written once, as arrays sorted by hash, to the storage that
+the cluster shares. Workers map these files into memory, so a lookup reads only the pages
+it needs and workers of one machine share them. Lookups are sorted first, and thus walk
+through the arrays in order. Keys are 64-bit hashes of all words of an n-gram, which deal
+them evenly to the shards.
 """
 
 from __future__ import annotations
@@ -23,30 +26,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrow import edges_of, whole_groups, with_text_columns
-from shiftledger.llm.storage import save
+from shiftledger.llm.arrow import edges_of, map_batches, whole_groups, with_text_columns
 from shiftledger.llm.texts import Block, blocks, mix, word_hashes
 from shiftledger.session import new_run_folder
 from shiftledger.sources.tables import read_table
 
 BEGIN, END = mix(np.array([1001, 1002], dtype=np.uint64))
-SHARD_BYTES = 16 << 20  # of text for each shard of the counts
-HELD_ROWS = 2_000_000  # distinct keys that a counting task gathers before it passes them on
-WORDS, PAIRS, FOLLOWERS = 0, 1, 2
+SHARD_BYTES = 8 << 20  # of text for each shard of the counts
+HELD_ROWS = 1_000_000  # distinct n-grams that a counting task gathers before it passes them on
+ORDER = 3
+WORDS, CONTEXTS = 0, ORDER  # tables: words, n-grams by their length, and CONTEXTS + length
+ROWS = "shard bigint, words binary, counts binary, figures array<bigint>"
 
 
 @dataclass(frozen=True)
-class BigramModel:
+class TrigramModel:
     """Where the sorted arrays are, and the figures that hold for all of them."""
 
     folder: str
     shard_bits: int
     tokens: int
     vocabulary: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
-    pair_types: int
-    word_spectrum: tuple[int, int, int]  # words that follow one, two, and more different words
+    discounts: tuple[tuple[float, float, float], ...]  # for n-grams of 1, 2 and 3 words
+    places: tuple[int, int, int, int]  # distinct pairs, and words that follow one, two, and more different words
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -59,44 +61,63 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return tokens, begins
 
 
-def _pairs(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    before = np.append(BEGIN, tokens[:-1])
-    before[begins[:-1]] = BEGIN
-    return (before & np.uint64(0xFFFFFFFF00000000)) | (tokens >> np.uint64(32))
-
-
-def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the counts of equal keys; keys are sorted."""
-    at = edges_of(keys)[:-1] if len(keys) else np.zeros(0, np.int64)
-    return keys[at], np.add.reduceat(counts, at) if len(at) else counts
+def _grams(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Each token in the last column, after the two before it; BEGIN stands before a text."""
+    grams = np.full((len(tokens), ORDER), BEGIN, dtype=np.uint64)
+    place = np.arange(len(tokens)) - np.repeat(begins[:-1], np.diff(begins))
+    for back in range(ORDER):
+        inside = np.flatnonzero(place >= back)
+        grams[inside, ORDER - 1 - back] = tokens[inside - back]
+    return grams
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    keys = np.full(len(grams), grams.shape[1], dtype=np.uint64)
+    for words in grams.T:
+        keys = mix(keys ^ words)
+    return keys
+
+
+def _merge(keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort by key and sum the counts of equal keys."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    at = edges_of(keys)[:-1]
+    return keys[at], words[order[at]], np.add.reduceat(counts[order], at)
+
+
+def _dealt(table: int, shard_bits: int, keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Merged entries of a table, as one row for each shard."""
+    keys, words, counts = _merge(keys, words, counts)
+    shards = (keys >> np.uint64(64 - shard_bits)).astype(np.int64)
+    edges = edges_of(shards)
+    parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shards[edges[:-1]] + (table << shard_bits)), pa.array([words[p].tobytes() for p in parts], pa.binary()),
+         pa.array([counts[p].tobytes() for p in parts], pa.binary()), pa.nulls(len(parts), pa.list_(pa.int64()))],
+        names=["shard", "words", "counts", "figures"],
+    )
 
 
 def _count(shard_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORDS: [], PAIRS: []}
+        held: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {WORDS: [], ORDER: []}
 
         def told(table: int) -> Iterator[pa.RecordBatch]:
             if held[table]:
-                keys, counts = (np.concatenate(x) for x in zip(*held[table], strict=True))
-                order = np.argsort(keys, kind="stable")
-                keys, counts = _merge(keys[order], counts[order])
-                shards = (keys >> np.uint64(64 - shard_bits)).astype(np.int64) + (table << shard_bits)
+                entries = [np.concatenate(x) for x in zip(*held[table], strict=True)]
                 held[table] = []
-                for a in range(0, len(keys), 100_000):
-                    part = slice(a, a + 100_000)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(shards[part]), pa.array(keys[part].view(np.int64)), pa.array(counts[part])], names=["shard", "key", "n"]
-                    )
+                yield _dealt(table, shard_bits, *entries)
 
         for batch in batches:
             for block in blocks(batch.column(0)):
-                tokens, begins = _tokens(block)
-                for table, keys in ((WORDS, tokens), (PAIRS, _pairs(tokens, begins))):
-                    held[table].append(np.unique(keys, return_counts=True))
-                    if sum(len(k) for k, _ in held[table]) > HELD_ROWS:
+                grams = _grams(*_tokens(block))
+                for table, words in ((WORDS, grams[:, -1:]), (ORDER, grams)):
+                    held[table].append(_merge(_keys(words), words, np.ones(len(words), np.int64)))
+                    if sum(len(k) for k, _, _ in held[table]) > HELD_ROWS:
                         yield from told(table)
         yield from told(WORDS)
-        yield from told(PAIRS)
+        yield from told(ORDER)
 
     return run
 
@@ -115,37 +136,45 @@ def _spectrum(counts: np.ndarray) -> list[int]:
     return [len(counts), int(counts.sum()), *(int((counts == k).sum()) for k in (1, 2, 3, 4))]
 
 
+def _kinds(counts: np.ndarray) -> np.ndarray:
+    """What an n-gram adds to its context: its count, and whether that is 1, 2, or more."""
+    return np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64)
+
+
 def _write_shards(folder: str, shard_bits: int):
-    """Write each shard, from rows sorted by shard and key; tell its figures and the words that follow others."""
+    """Write each shard, from rows sorted by shard; pass on its figures, its contexts and the next shorter n-grams."""
 
-    def shard(number: int, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
-        order = np.argsort(keys, kind="stable")  # as unsigned numbers
-        keys, counts = _merge(keys[order], counts[order])
+    def shard(number: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
         table, part = number >> shard_bits, number & ((1 << shard_bits) - 1)
+        words, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("words", np.uint64), ("counts", np.int64)))
+        if table > CONTEXTS:
+            keys, _, counts = _merge(words, words, counts.reshape(len(words), -1))
+        else:
+            words = words.reshape(len(counts), -1)
+            keys, words, counts = _merge(_keys(words), words, counts)
         _store(folder, f"{table}-{part}-keys", keys)
-        _store(folder, f"{table}-{part}-counts", counts.astype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64))
-        if table != PAIRS:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64), [table, *_spectrum(counts)]
-        first = keys >> np.uint64(32)
-        at = edges_of(first)[:-1]
-        _store(folder, f"first-{part}-keys", first[at].astype(np.uint32))
-        kinds = [np.add.reduceat(x.astype(np.int64), at) for x in (counts, counts == 1, counts == 2, counts > 2)]
-        _store(folder, f"first-{part}-counts", np.stack(kinds, axis=1))
-        followers, ways = np.unique(keys << np.uint64(32), return_counts=True)
-        return followers, ways, [table, *_spectrum(counts)]
+        _store(folder, f"{table}-{part}-counts", counts.astype(np.min_scalar_type(counts.max())))
+        if table > CONTEXTS:
+            return
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([[table, *_spectrum(counts)]], pa.list_(pa.int64()))],
+            names=["shard", "words", "counts", "figures"],
+        )
+        if table > 1:
+            contexts = _keys(words[:, :-1])
+            yield _dealt(CONTEXTS + table, shard_bits, contexts, contexts, _kinds(counts))
+            yield _dealt(table - 1, shard_bits, _keys(words[:, 1:]), words[:, 1:], np.ones(len(words), np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches):
-            numbers, keys, counts = (table[c].to_numpy() for c in ("shard", "key", "n"))
+        for rows in whole_groups(batches):
+            numbers = rows["shard"].to_numpy()
             edges = edges_of(numbers)
             for a, b in zip(edges[:-1], edges[1:], strict=True):
-                followers, ways, figures = shard(int(numbers[a]), keys[a:b].view(np.uint64), counts[a:b])
-                shards = (followers >> np.uint64(64 - shard_bits)).astype(np.int64) + (FOLLOWERS << shard_bits)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(shards, -1)), pa.array(np.append(followers.view(np.int64), 0)), pa.array(np.append(ways, 0)),
-                     pa.array([None] * len(shards) + [figures], pa.list_(pa.int64()))],
-                    names=["shard", "key", "n", "figures"],
-                )
+                group = rows.slice(a, b - a)
+                if group["figures"].null_count:
+                    yield from shard(int(numbers[a]), group)
+                else:  # of a table that is written already
+                    yield from group.to_batches()
 
     return run
 
@@ -159,35 +188,29 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> tuple[float, fl
     return tuple(float(np.clip(d, 0.05, k + 0.95)) for k, d in enumerate(found))
 
 
-def train(docs: DataFrame, text: str = "text") -> BigramModel:
+def train(docs: DataFrame, text: str = "text") -> TrigramModel:
     """Count all texts of ``docs``; null texts count as empty, and an empty text is one end token.
 
     The shared storage must be a folder that workers can open as files.
     """
     spark = docs.sparkSession
-    root = urlparse(new_run_folder(spark, "bigrams"))
+    root = urlparse(new_run_folder(spark, "ngrams"))
     if root.scheme not in ("", "file"):
         raise ValueError(f"workers can't map files of {root.geturl()} into memory")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = max(1, int(size // SHARD_BYTES).bit_length())
-    schema = "shard bigint, key bigint, n bigint"
-    counted = docs.select(F.col(text).cast("string")).mapInArrow(_count(bits), schema)
-    written = save(
-        counted.repartition(2 << bits, "shard").sortWithinPartitions("shard")
-        .mapInArrow(_write_shards(root.path, bits), f"{schema}, figures array<bigint>"), "bigram-figures",
-    )
-    followers = save(
-        written.where("shard >= 0").select("shard", "key", "n").repartition(1 << bits, "shard").sortWithinPartitions("shard")
-        .mapInArrow(_write_shards(root.path, bits), f"{schema}, figures array<bigint>"), "follower-figures",
-    )
-    figures = {k: np.zeros(6, dtype=np.int64) for k in (WORDS, PAIRS, FOLLOWERS)}
-    told = written.union(followers).where("shard < 0").select([F.col("figures")[i].alias(str(i)) for i in range(7)])
+    rows = map_batches(docs.select(F.col(text).cast("string")), _count(bits), ROWS)
+    for _ in range(ORDER):
+        rows = rows.repartition(1 << bits, "shard").sortWithinPartitions("shard").transform(map_batches, _write_shards(root.path, bits), ROWS)
+    # The last contexts are those of pairs: they are written along with the single words.
+    told = rows.select([F.col("figures")[i].alias(str(i)) for i in range(7)])
+    figures = {k: [0] * 6 for k in range(ORDER + 1)}
     for table, *sums in told.groupBy("0").agg(*(F.sum(str(i)) for i in range(1, 7))).collect():
-        figures[table] = np.array(sums)
-    types, _, *spectrum = figures[FOLLOWERS].tolist()
-    return BigramModel(
-        root.path, bits, int(figures[WORDS][1]), int(figures[WORDS][0]), _discounts(*figures[PAIRS][2:].tolist()),
-        _discounts(*spectrum), int(figures[PAIRS][0]), (spectrum[0], spectrum[1], types - spectrum[0] - spectrum[1]),
+        figures[table] = sums
+    words, places, ones, twos, *_ = figures[1]
+    return TrigramModel(
+        root.path, bits, figures[WORDS][1], figures[WORDS][0], tuple(_discounts(*figures[k][2:]) for k in range(1, ORDER + 1)),
+        (places, ones, twos, words - ones - twos),
     )
 
 
@@ -197,11 +220,11 @@ def _mapped(folder: str, name: str) -> np.ndarray | None:
     return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
 
-def _look_up(model: BigramModel, table: str, keys: np.ndarray, width: int = 1) -> np.ndarray:
-    """Counts of keys that are sorted and distinct; 0 for those that the model lacks."""
-    top = keys.dtype.itemsize * 8 - model.shard_bits
+def _look_up(model: TrigramModel, table: int, keys: np.ndarray, width: int = 1) -> np.ndarray:
+    """Counts of each key; 0 for those that the model lacks."""
+    keys, key_of = np.unique(keys, return_inverse=True)
     out = np.zeros((len(keys), width), dtype=np.int64)
-    shards = (keys >> keys.dtype.type(top)).astype(np.int64)
+    shards = (keys >> np.uint64(64 - model.shard_bits)).astype(np.int64)
     edges = edges_of(shards) if len(keys) else [0]
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         known = _mapped(model.folder, f"{table}-{shards[a]}-keys")
@@ -209,14 +232,14 @@ def _look_up(model: BigramModel, table: str, keys: np.ndarray, width: int = 1) -
             at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
             found = np.flatnonzero(known[at] == keys[a:b])
             out[a + found] = _mapped(model.folder, f"{table}-{shards[a]}-counts")[at[found]].reshape(-1, width)
-    return out
+    return out[key_of]
 
 
 def _discount(counts: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
     return np.maximum(counts - np.array([0.0, *discounts])[np.minimum(counts, 3)], 0)
 
 
-def score(docs: DataFrame, model: BigramModel, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: TrigramModel, text: str = "text") -> DataFrame:
     """``docs`` with the log10 probability of each whole text under the model and under add-one word counts.
 
     Adds ``n_tokens`` (words and the end), ``n_known`` (tokens seen in training),
@@ -224,24 +247,17 @@ def score(docs: DataFrame, model: BigramModel, text: str = "text") -> DataFrame:
     """
 
     def judge(tokens: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words, word_of = np.unique(tokens, return_inverse=True)
-        counts = _look_up(model, str(WORDS), words)[:, 0]
+        grams = _grams(tokens, begins)
+        counts = _look_up(model, WORDS, _keys(grams[:, -1:]))[:, 0]
         unigram = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
-        # Chance of a word in a new place: by how many different words it follows.
-        short, short_of = np.unique(words & np.uint64(0xFFFFFFFF00000000), return_inverse=True)
-        ways = _look_up(model, str(FOLLOWERS), short)[:, 0]
-        types = max(1, model.pair_types)
-        spare = np.dot(model.word_discounts, model.word_spectrum) / types if model.pair_types else 1.0
-        anywhere = (_discount(ways, model.word_discounts) / types + spare / (model.vocabulary + 1))[short_of]
-
-        pairs, pair_of = np.unique(_pairs(tokens, begins), return_inverse=True)
-        first, first_of = np.unique((pairs >> np.uint64(32)).astype(np.uint32), return_inverse=True)
-        seen = _look_up(model, "first", first, 4)
-        total = np.maximum(seen[:, 0], 1)
-        backoff = np.where(seen[:, 0] > 0, seen[:, 1:] @ np.array(model.pair_discounts) / total, 1.0)
-        direct = _discount(_look_up(model, str(PAIRS), pairs)[:, 0], model.pair_discounts) / total[first_of]
-        chance = direct[pair_of] + backoff[first_of][pair_of] * anywhere[word_of]
-        return counts[word_of] > 0, unigram[word_of], np.log10(chance)
+        chance = np.full(len(tokens), 1 / (model.vocabulary + 1))
+        for n, discounts in enumerate(model.discounts, 1):
+            words = grams[:, ORDER - n :]
+            seen = _look_up(model, CONTEXTS + n, _keys(words[:, :-1]), 4) if n > 1 else np.array([model.places])
+            total = np.maximum(seen[:, 0], 1)
+            backoff = np.where(seen[:, 0] > 0, seen[:, 1:] @ np.array(discounts) / total, 1.0)
+            chance = _discount(_look_up(model, n, _keys(words))[:, 0], discounts) / total + backoff * chance
+        return counts > 0, unigram, np.log10(chance)
 
     def compute(column: pa.Array) -> list[pa.Array]:
         columns: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(4)]
@@ -250,9 +266,9 @@ def score(docs: DataFrame, model: BigramModel, text: str = "text") -> DataFrame:
             columns[0].append(np.diff(begins))
             for out, values in zip(columns[1:], judge(tokens, begins), strict=True):
                 out.append(np.add.reduceat(values.astype(np.float64), begins[:-1]))
-        n, known, unigram, bigram = map(np.concatenate, columns)
-        return [pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(bigram), pa.array(unigram),
-                pa.array(10 ** np.minimum(-bigram / np.maximum(n, 1), 300))]
+        n, known, unigram, trigram = map(np.concatenate, columns)
+        return [pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(trigram), pa.array(unigram),
+                pa.array(10 ** np.minimum(-trigram / np.maximum(n, 1), 300))]
 
     return with_text_columns(
         docs, text, "n_tokens bigint, n_known bigint, log10_probability double, log10_unigram double, perplexity double", compute

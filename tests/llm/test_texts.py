@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out rows; all texts are made up."""
 
+import math
 import os
 import random
 from collections import Counter
@@ -115,7 +116,7 @@ def test_language_is_told_on_unseen_texts(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 900 else "und") for r in found)
 
 
-def test_bigram_model_prefers_what_it_saw(spark, corpus):
+def test_trigram_model_prefers_what_it_saw(spark, corpus):
     model = kneser_ney.train(corpus.where("doc_id % 2 = 0"))
     found = kneser_ney.score(corpus, model).collect()
     assert all(r.n_tokens == len((r.text or "").split()) + 1 for r in found)
@@ -123,3 +124,36 @@ def test_bigram_model_prefers_what_it_saw(spark, corpus):
     assert all(r.log10_probability < 0 for r in found)
 
 
+def test_scores_are_those_of_all_orders_up_to_trigrams(spark, corpus):
+    def grams(text):
+        words = ["<", "<", *(text or "").lower().split(), ">"]
+        return list(zip(words, words[1:], words[2:]))
+
+    train = corpus.where("doc_id % 2 = 0")
+    model = kneser_ney.train(train)
+    counts = {3: Counter(g for r in train.collect() for g in grams(r.text))}
+    for n in (2, 1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    contexts = {n: {} for n in counts}
+    for n in counts:
+        for gram, count in counts[n].items():
+            contexts[n].setdefault(gram[:-1], []).append(count)
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        n, less = len(gram), (0, *model.discounts[len(gram) - 1])
+        after = contexts[n].get(gram[:-1])
+        if not after:
+            return chance(gram[1:])
+        count = counts[n][gram]
+        return (count - less[min(count, 3)] + sum(less[min(c, 3)] for c in after) * chance(gram[1:])) / sum(after)
+
+    for r in kneser_ney.score(corpus, model).collect():
+        assert r.log10_probability == pytest.approx(sum(math.log10(chance(g)) for g in grams(r.text))), r.doc_id
+
+
+def test_a_word_is_judged_by_the_two_before_it(spark):
+    docs = spark.createDataFrame([("a x p",), ("b x q",)] * 5 + [("a x q",)], "text string")
+    found = {r.text: r.log10_probability for r in kneser_ney.score(docs, kneser_ney.train(docs.where("text <> 'a x q'"))).collect()}
+    assert found["a x p"] > found["a x q"] + 0.3
