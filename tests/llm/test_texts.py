@@ -6,9 +6,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shiftledger.llm import byte_bpe, kneser_ney, languages, mixture, repeated_passages, similar_texts, toxicity
+from shiftledger.llm.texts import blocks, word_hashes
 
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "ha", "je") for b in ("l", "mm", "no", "pra", "qui", "rst")]
 
@@ -157,3 +160,13 @@ def test_a_word_is_judged_by_the_two_before_it(spark):
     docs = spark.createDataFrame([("a x p",), ("b x q",)] * 5 + [("a x q",)], "text string")
     found = {r.text: r.log10_probability for r in kneser_ney.score(docs, kneser_ney.train(docs.where("text <> 'a x q'"))).collect()}
     assert found["a x p"] > found["a x q"] + 0.3
+
+
+def test_words_with_half_a_hash_in_common_share_no_counts(spark):
+    hashes, _ = word_hashes(next(blocks(pa.array([" ".join(f"w{i}" for i in range(400_000))]))))
+    order = np.argsort(hashes)
+    at = np.flatnonzero(np.diff(hashes[order] >> np.uint64(32)) == 0)[0]
+    seen, unseen = f"a w{order[at]}", f"a w{order[at + 1]}"
+    model = kneser_ney.train(spark.createDataFrame([(seen,), ("b c",)] * 5, "text string"))
+    found = {r.text: r.log10_probability for r in kneser_ney.score(spark.createDataFrame([(seen,), (unseen,)], "text string"), model).collect()}
+    assert found[seen] > found[unseen] + 0.3
