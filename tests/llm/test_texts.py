@@ -170,3 +170,12 @@ def test_words_with_half_a_hash_in_common_share_no_counts(spark):
     model = kneser_ney.train(spark.createDataFrame([(seen,), ("b c",)] * 5, "text string"))
     found = {r.text: r.log10_probability for r in kneser_ney.score(spark.createDataFrame([(seen,), (unseen,)], "text string"), model).collect()}
     assert found[seen] > found[unseen] + 0.3
+
+
+def test_what_follows_a_frequent_word_is_dealt_to_all_shards(spark):
+    model = kneser_ney.train(spark.createDataFrame([(f"the w{i}",) for i in range(2000)], "text string"))
+    sizes = {}
+    for name in os.listdir(model.folder):
+        if name.endswith("-keys.npy"):
+            sizes.setdefault(name.split("-")[0], []).append(len(np.load(f"{model.folder}/{name}")))
+    assert all(max(n) < 0.6 * sum(n) for n in sizes.values() if sum(n) > 1000)
