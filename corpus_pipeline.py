@@ -26,16 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    groups = similar_texts.similar_groups(docs)
+    # Rows that share a doc_id are told apart by their texts: each goes only if its own text is a copy.
+    shared = save(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("__shared")), "shared-ids")
+    key = F.when(F.col("__shared").isNull(), F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text"))
+    keyed = docs.join(broadcast_if_small(shared), docs["doc_id"] == F.col("__shared"), "left").withColumn("__key", key)
+    groups = similar_texts.similar_groups(keyed.select(F.col("__key").alias("doc_id"), "text"))
     told = save(
         groups.where("doc_id <> component_id OR n_rows > 1").select(
             F.col("doc_id").alias("__id"), F.expr("doc_id <> component_id").alias("__copy")
         ),
         "near-copies",
     )
-    marked = docs.join(broadcast_if_small(told), docs["doc_id"] == F.col("__id"), "left")
+    marked = keyed.join(broadcast_if_small(told), F.col("__key") == F.col("__id"), "left")
     once = marked.where("__id IS NULL").select(*docs.columns)
-    repeated = marked.where("NOT __copy").select(*docs.columns).dropDuplicates(["doc_id"])
+    repeated = marked.where("NOT __copy").dropDuplicates(["__key"]).select(*docs.columns)
     return once.union(repeated)
 
 

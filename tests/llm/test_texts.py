@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from shiftledger.llm import byte_bpe, kneser_ney, languages, mixture, repeated_passages, similar_texts, toxicity
 from shiftledger.llm.texts import blocks, word_hashes
 
@@ -179,3 +180,12 @@ def test_what_follows_a_frequent_word_is_dealt_to_all_shards(spark):
         if name.endswith("-keys.npy"):
             sizes.setdefault(name.split("-")[0], []).append(len(np.load(f"{model.folder}/{name}")))
     assert all(max(n) < 0.6 * sum(n) for n in sizes.values() if sum(n) > 1000)
+
+
+def test_texts_that_share_a_doc_id_are_all_kept(spark):
+    rng = random.Random(13)
+    a, b, c, d = (prose(rng, 300) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, a + " edit"), (3, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(r.text.removesuffix(" edit") for r in kept) == sorted([a, b, c, d, d])
