@@ -103,11 +103,12 @@ class Transducer:
         """The ids of one piece, as 32-bit integers."""
         if piece in self.coded:
             return self.coded[piece]
-        pending, out, steps = b"", b"", self.steps
+        pending, out, steps = b"", [], self.steps
         for byte in piece:
             pending, told = steps[pending, byte]
-            out += told
-        return out + self.rests[pending]
+            if told:
+                out.append(told)
+        return b"".join([*out, self.rests[pending]])
 
 
 class Codec:
