@@ -23,6 +23,7 @@ from shiftledger.plans.daily import (
     KeyedTable,
     RefreshResult,
     daily_refresh,
+    store_by_month,
 )
 from shiftledger.sources import landed
 from shiftledger.sources.store import TableStore
@@ -84,6 +85,7 @@ def run_day(
 def daily_run_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart after every day's landed files of both kinds were upserted, day by day."""
     store = seeded_store(spark, tables_dir, "daily-files", with_mart=True)
+    store_by_month(store)
     lines = read_table(spark, tables_dir, "landed_lines")
     days = [r.load_date for r in lines.select("load_date").distinct().orderBy("load_date").collect()]
     for day in days:

@@ -98,7 +98,7 @@ def test_daily_refresh_recovers_after_a_stop(spark, scratch):
     store.replace(TIMESHEETS, ts)
     store.replace(MART, spark.createDataFrame([], "branch_id bigint, year int, month int, total_salary_per_month bigint, total_hours_per_branch double, cost_per_hour double"))
     # A run that stopped after both upserts, before the mart was written.
-    _log(store, "day-1", "started")
+    _log(store, MART, ["day-1"], "started")
     upsert_table(store, EMPLOYEES, emp_batch, "employee_id")
     upsert_table(store, TIMESHEETS, ts_batch, "timesheet_id")
     rerun = daily_refresh(store, emp_batch, ts_batch, "day-1")
