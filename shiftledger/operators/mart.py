@@ -131,6 +131,16 @@ def _ratio(salary: str, minutes: str):
     return F.when(F.col(minutes) > 0, F.col(salary) / hours).otherwise(F.col(salary).cast("double"))
 
 
+def hourly_cost(branch_months: DataFrame) -> DataFrame:
+    """The mart's columns from the payroll (``total_salary_per_month``) and ``minutes`` of each branch-month."""
+    return branch_months.select(
+        *MART_KEY,
+        "total_salary_per_month",
+        (F.col("minutes").cast("double") / F.lit(60.0)).alias("total_hours_per_branch"),
+        _ratio("total_salary_per_month", "minutes").alias("cost_per_hour"),
+    )
+
+
 def cost_per_hour(
     employees: DataFrame,
     timesheets: DataFrame,
@@ -172,12 +182,7 @@ def cost_per_hour(
         payroll = payroll.join(wanted, ["year", "month"], "left_semi")
     how = "right" if rules.keep_idle_months else "inner"
     joined = hours.join(payroll, MART_KEY, how).withColumn("minutes", F.coalesce(F.col("minutes"), F.lit(0)))
-    return joined.select(
-        *MART_KEY,
-        "total_salary_per_month",
-        (F.col("minutes").cast("double") / F.lit(60.0)).alias("total_hours_per_branch"),
-        _ratio("total_salary_per_month", "minutes").alias("cost_per_hour"),
-    )
+    return hourly_cost(joined)
 
 
 def ordered_mart(df: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ last calendar month while still employed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,9 @@ def month_spine(bounds: DataFrame) -> DataFrame:
     )
 
 
-def active_months(employees: DataFrame, bounds: DataFrame, clip_to_calendar: bool = False) -> DataFrame:
+def active_months(
+    employees: DataFrame, bounds: DataFrame, clip_to_calendar: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Expand each employee into the month starts they are paid for.
 
     From the joining month through the resignation month (paid in full), or
@@ -46,7 +50,8 @@ def active_months(employees: DataFrame, bounds: DataFrame, clip_to_calendar: boo
     outside the bounds are not generated at all, which is what the mart needs
     and keeps the expansion bounded by the calendar.
 
-    ``bounds`` is a single row; its dates enter as scalar subqueries.
+    ``bounds`` is a single row; its dates enter as scalar subqueries. The columns
+    in ``carry`` are returned with every month.
     """
     start_date, end_date = bound_values(bounds)
     first = month_start("join_date")
@@ -59,6 +64,7 @@ def active_months(employees: DataFrame, bounds: DataFrame, clip_to_calendar: boo
         "employee_id",
         "branch_id",
         "salary",
+        *carry,
         F.explode(month_sequence(first, last)).alias("month_start"),
     )
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shiftledger.plans import change_jobs, file_jobs, history_jobs, mart_jobs, report_jobs, snapshot_jobs, sql_names
+from shiftledger.plans import change_jobs, file_jobs, history_jobs, mart_jobs, payroll_jobs, report_jobs, snapshot_jobs, sql_names
 from tests.helpers import assert_same_rows
 from tests.oracle import duck_rows
 
@@ -67,6 +67,10 @@ JOBS = {
     "ingest_landed_day": file_jobs.ingest_landed_day,
     "retroactive_restatement": change_jobs.retroactive_restatement,
     "unpaid_work_days": report_jobs.unpaid_work_days,
+    "cost_per_hour_at_the_time": payroll_jobs.cost_per_hour_at_the_time,
+    "payroll_accrual_by_day": payroll_jobs.payroll_accrual_by_day,
+    "hourly_pay_comparison": payroll_jobs.hourly_pay_comparison,
+    "peak_presence": payroll_jobs.peak_presence,
     "branch_overtime_cost": report_jobs.branch_overtime_cost,
 }
 
