@@ -20,6 +20,7 @@ dimension:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -131,10 +132,10 @@ def _ratio(salary: str, minutes: str):
     return F.when(F.col(minutes) > 0, F.col(salary) / hours).otherwise(F.col(salary).cast("double"))
 
 
-def hourly_cost(branch_months: DataFrame) -> DataFrame:
+def hourly_cost(branch_months: DataFrame, key: Sequence[str] = MART_KEY) -> DataFrame:
     """The mart's columns from the payroll (``total_salary_per_month``) and ``minutes`` of each branch-month."""
     return branch_months.select(
-        *MART_KEY,
+        *key,
         "total_salary_per_month",
         (F.col("minutes").cast("double") / F.lit(60.0)).alias("total_hours_per_branch"),
         _ratio("total_salary_per_month", "minutes").alias("cost_per_hour"),
