@@ -33,24 +33,29 @@ def versions_by_month(staging: DataFrame) -> DataFrame:
     )
 
 
-def cost_per_hour_at_the_time(staging: DataFrame, employees: DataFrame, timesheets: DataFrame) -> DataFrame:
-    """The mart with each month's own branches and salaries, which later raises and transfers don't change.
+def staff_at_the_time(staging: DataFrame, employees: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(employee_id, month_start, branch_id, salary) for every month that an employee is paid for, as it was then.
 
-    ``staging`` holds all loaded versions of the employees; ``employees`` and
-    ``timesheets`` are the clean tables, which say when people were employed and worked.
-    Timesheets are summed per employee and month before they meet the versions, so an
-    employee with many of them is a few rows by then.
+    ``staging`` holds all loaded versions; ``employees`` the clean table, which says when people were employed.
     """
     employees = employees.where(F.col("employee_id").isNotNull())
-    worked = valid_timesheets(employees, timesheets.select("employee_id", "date", "checkin", "checkout"))
-    worked = worked.groupBy("employee_id", month_start("date").alias("month_start")).agg(F.sum(worked_minutes()).alias("minutes"))
-    months = active_months(employees, date_bounds(timesheets.select("date")), clip_to_calendar=True).select("employee_id", "month_start")
-    months = months.join(worked, ["employee_id", "month_start"], "left")
-
+    months = active_months(employees, bounds, clip_to_calendar=True).select("employee_id", "month_start")
     current = (F.col("first_month").isNull() | (F.col("month_start") >= F.col("first_month"))) & (
         F.col("next_month").isNull() | (F.col("month_start") < F.col("next_month"))
     )
-    by_branch = months.join(versions_by_month(staging), "employee_id").where(current & F.col("branch_id").isNotNull()).groupBy(
+    return months.join(versions_by_month(staging), "employee_id").where(current).select("employee_id", "month_start", "branch_id", "salary")
+
+
+def cost_per_hour_at_the_time(staff: DataFrame, employees: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """The mart with each month's own branches and salaries, which later raises and transfers don't change.
+
+    ``staff`` comes from :func:`staff_at_the_time`. Timesheets are summed per employee and
+    month before they meet it, so an employee with many of them is a few rows by then.
+    """
+    employees = employees.where(F.col("employee_id").isNotNull())
+    worked = valid_timesheets(employees, timesheets.select("employee_id", "date", "checkin", "checkout"))
+    worked = worked.groupBy("employee_id", month_start("date").alias("month_start")).agg(F.sum(worked_minutes()).alias("minutes"))
+    by_branch = staff.where(F.col("branch_id").isNotNull()).join(worked, ["employee_id", "month_start"], "left").groupBy(
         "branch_id", F.year("month_start").alias("year"), F.month("month_start").alias("month")
     ).agg(
         F.coalesce(F.sum("salary"), F.lit(0)).cast("bigint").alias("total_salary_per_month"),
@@ -59,6 +64,57 @@ def cost_per_hour_at_the_time(staging: DataFrame, employees: DataFrame, timeshee
     return hourly_cost(by_branch.where(F.col("minutes").isNotNull()))
 
 
+EFFECTS = ("joined", "left", "transfer", "raise")
+
+
+def salary_moves(staff: DataFrame) -> DataFrame:
+    """Why each branch's payroll differs from the month before: (branch_id, month_start) and a sum for each of EFFECTS.
+
+    ``staff`` has the branch and salary of each employee for every month they are paid for,
+    without gaps. Who moves between branches counts in both; a NULL branch is another branch.
+    """
+    months = Window.partitionBy("employee_id").orderBy("month_start")
+    now, before = F.coalesce("salary", F.lit(0)), F.lag(F.coalesce("salary", F.lit(0))).over(months)
+    rows = staff.select(
+        "month_start", "branch_id", now.alias("now"), before.alias("before"),
+        F.lag("branch_id").over(months).alias("old_branch"), F.lead("month_start").over(months).isNull().alias("last"),
+    )
+    stays = F.col("branch_id").eqNullSafe(F.col("old_branch"))
+
+    def move(branch: str, month, effect, amount):
+        return F.struct(F.col(branch).alias("branch_id"), month.alias("month_start"), effect.alias("effect"), amount.alias("amount"))
+
+    month = F.col("month_start")
+    came = F.when(F.col("before").isNull(), F.lit("joined")).when(stays, F.lit("raise")).otherwise(F.lit("transfer"))
+    moves = F.array(
+        move("branch_id", month, came, F.col("now") - F.when(stays, F.coalesce("before", F.lit(0))).otherwise(0)),
+        move("old_branch", month, F.when(F.col("before").isNotNull() & ~stays, F.lit("transfer")), -F.col("before")),
+        move("branch_id", F.add_months(month, 1), F.when(F.col("last"), F.lit("left")), -F.col("now")),
+    )
+    moved = rows.select(F.inline(moves)).where("branch_id IS NOT NULL AND effect IS NOT NULL")
+    return moved.groupBy("branch_id", "month_start").agg(*(F.sum(F.when(F.col("effect") == e, F.col("amount")).otherwise(0)).alias(e) for e in EFFECTS))
+
+
+def cost_change_drivers(mart: DataFrame, staff: DataFrame) -> DataFrame:
+    """Split the change of each branch's cost per hour from one month to the next into five effects.
+
+    ``hours_effect`` is what last month's payroll costs over this month's hours; the others
+    are the salaries of those who joined, left, changed branch or got a raise, per hour of
+    this month. A branch-month without one in the month before has no row.
+    """
+    month = F.make_date("year", "month", F.lit(1))
+    hours = F.when(F.col("total_hours_per_branch") > 0, F.col("total_hours_per_branch")).otherwise(1.0)
+    branch = Window.partitionBy("branch_id").orderBy("month_start")
+    rows = mart.select(*MART_KEY, month.alias("month_start"), F.col("total_salary_per_month").alias("pay"), hours.alias("hours"), "cost_per_hour")
+    rows = rows.withColumns({f"old_{c}": F.lag(c).over(branch) for c in ("month_start", "pay", "hours")})
+    rows = rows.where(F.col("old_month_start") == F.add_months("month_start", -1))
+    effects = [(F.coalesce(e, F.lit(0)) / F.col("hours")).alias(f"{e}_effect") for e in EFFECTS]
+    before = F.col("old_pay") / F.col("old_hours")
+    return rows.join(salary_moves(staff), ["branch_id", "month_start"], "left").select(
+        *MART_KEY, before.alias("prev_cost"), (F.col("old_pay") / F.col("hours") - before).alias("hours_effect"), *effects, "cost_per_hour"
+    )
+
+
 def accrued_payroll(employees: DataFrame, bounds: DataFrame) -> DataFrame:
     """The payroll of each branch and month with the part accrued by the days employed.
 

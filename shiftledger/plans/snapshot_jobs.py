@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,15 +82,42 @@ def land_raw_by_day(store: TableStore, staging: DataFrame) -> str:
     return folder
 
 
-def replay_as_of(spark: SparkSession, raw_folder: str, as_of: str) -> DataFrame:
+def _loads(spark: SparkSession, raw_folder: str, after: date | None, until: date) -> DataFrame:
+    """Raw loads of days after ``after`` and up to ``until``; other days' partitions are not read."""
+    raw = spark.read.parquet(raw_folder).where((F.col("load_date") <= F.lit(until)) & F.col("employee_id").isNotNull())
+    return raw if after is None else raw.where(F.col("load_date") > F.lit(after))
+
+
+def _state_after(spark: SparkSession, raw_folder: str, saved: dict[date, str], as_of: date) -> DataFrame:
+    """The last version of each employee on load day ``as_of``, from the latest saved state and the loads after it."""
+    start = max((day for day in saved if day <= as_of), default=None)
+    rows = _loads(spark, raw_folder, start, as_of).select(*EMPLOYEE_COLUMNS, *ARRIVAL_ORDER)
+    if start is not None:
+        rows = rows.unionByName(spark.read.parquet(saved[start]))
+    values = [*EMPLOYEE_COLUMNS[1:], *ARRIVAL_ORDER]
+    return keep_last(rows, ["employee_id"], ARRIVAL_ORDER, values)
+
+
+def save_states(spark: SparkSession, raw_folder: str, every: int = 90) -> dict[date, str]:
+    """Save the state of the employees after every ``every`` load days; the folder of each day's state.
+
+    Each state builds on the one before, so the raw loads are read once in all.
+    """
+    days = [r.load_date for r in spark.read.parquet(raw_folder).select("load_date").distinct().orderBy("load_date").collect()]
+    root, saved = new_run_folder(spark, "employee-states"), {}
+    for day in days[every - 1 :: every]:
+        folder = f"{root}/{day}"
+        _state_after(spark, raw_folder, saved, day).write.parquet(folder)
+        saved[day] = folder
+    return saved
+
+
+def replay_as_of(spark: SparkSession, raw_folder: str, as_of: str, saved: dict[date, str] | None = None) -> DataFrame:
     """Employees as of load day ``as_of``: keep-last over the raw loads up to that day.
 
-    The ``load_date`` filter prunes whole partitions of the raw layer.
+    With ``saved`` states (:func:`save_states`), only the loads after the latest usable one are read.
     """
-    raw = spark.read.parquet(raw_folder).where(
-        (F.col("load_date") <= F.lit(as_of).cast("date")) & F.col("employee_id").isNotNull()
-    )
-    return keep_last(raw, ["employee_id"], ARRIVAL_ORDER, EMPLOYEE_COLUMNS[1:]).select(*EMPLOYEE_COLUMNS)
+    return _state_after(spark, raw_folder, saved or {}, date.fromisoformat(as_of)).select(*EMPLOYEE_COLUMNS)
 
 
 def raw_landing_replay(spark: SparkSession, tables_dir: str, as_of: str = "2020-06-30") -> DataFrame:

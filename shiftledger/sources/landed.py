@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shiftledger.functions.punches import parse_punch
 from shiftledger.operators.joins import broadcast_if_small
@@ -125,21 +126,34 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("_ok")).select("file_name", "line_no", F.col("line").alias("text"), F.col("_reason").alias("reason"))
 
 
+def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of text files as ``_path``, ``line_no`` (from 1) and ``line``, also of files read in several splits.
+
+    A task numbers its rows in order. The first number and the rows of each split make a
+    small table, whose running sum over a file's splits says how many lines come before.
+    """
+    rows = spark.read.option("recursiveFileLookup", "true").text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    splits = rows.groupBy("_path", "_split").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("_path", "_split", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    line_no = F.col("_row") - F.col("_first") + F.col("_before") + 1
+    return rows.join(broadcast_if_small(before), ["_path", "_split"]).select("_path", line_no.alias("line_no"), "line")
+
+
 def read_landed_files(spark: SparkSession, paths: str | list[str], load_date: str | None = None) -> DataFrame:
     """Raw landed CSV files as lines: ``file_name``, ``line_no`` (from 1), ``line``, ``load_date``.
 
-    Each file is read whole and split on line breaks, which is what gives every
-    line its number (a plain text scan cannot). ``load_date`` is taken from the
+    Large files are read by several tasks. ``load_date`` is taken from the
     argument, or else from the last ``YYYYMMDD`` in the file's path.
     ``file_name`` is the path relative to the folder holding the landing area
     (from ``hr/`` or ``ops/`` on), as in the landed-lines table.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_path"), F.col("value")
-    )
-    lines = raw.select(
-        "_path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_pos", "line")
-    )
+    lines = numbered_lines(spark, paths)
     name = F.regexp_extract("_path", r"(?:^|/)((?:hr|ops)/.*)$", 1)
     if load_date is not None:
         day = F.lit(load_date).cast("date")
@@ -147,7 +161,7 @@ def read_landed_files(spark: SparkSession, paths: str | list[str], load_date: st
         day = F.to_date(F.regexp_extract("_path", r".*([0-9]{8})", 1), "yyyyMMdd")
     return lines.select(
         F.when(name != "", name).otherwise(F.col("_path")).alias("file_name"),
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
+        "line_no",
         "line",
         day.alias("load_date"),
     )

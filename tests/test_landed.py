@@ -78,3 +78,20 @@ def test_reading_landed_files_numbers_lines(spark, scratch):
     valid = landed.valid_rows(landed.parse_landed(lines, landed.TIMESHEET_FIELDS), landed.TIMESHEET_FIELDS)
     got = {r.timesheet_id: (r.checkin, r.checkout) for r in valid.collect()}
     assert got == {1: (28800, 61200), 2: (None, None)}
+
+
+def test_line_numbers_do_not_depend_on_splits(spark, scratch):
+    for name, rows in (("a.csv", 5000), ("b.csv", 1), ("c.csv", 700), ("empty.csv", 0)):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write("".join(f"{n}," + "x" * (n % 90) + "\n" for n in range(1, rows + 1)))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        for limit in (before, "10k", "999b"):
+            spark.conf.set(size, limit)
+            lines = landed.numbered_lines(spark, scratch)
+            assert limit == before or lines.rdd.getNumPartitions() > 20
+            assert lines.count() == 5701
+            assert lines.where("line_no <> CAST(split(line, ',')[0] AS BIGINT)").count() == 0
+    finally:
+        spark.conf.set(size, before)
