@@ -12,6 +12,9 @@ can't be told apart and are kept; extra columns are carried along.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +22,15 @@ from shiftledger.llm import byte_bpe, mixture, repeated_passages, similar_texts,
 from shiftledger.llm.storage import broadcast_if_small, save
 from shiftledger.sources.tables import read_table
 
+DOCUMENT_COLUMNS = {"doc_id", "text", "lang", "source", "n_chars"}
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    # A text without words says nothing toxic, whatever the model's score for no evidence is.
+    wordless = ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    return toxicity.score(docs, model).where(wordless | (F.col("toxicity") < toxicity.THRESHOLD)).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,8 +54,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     cut = repeated_passages.cut_repeats(docs)
     changed = F.col("n_removed") > 0
-    # A cut through a character leaves bytes that stand for nothing.
-    left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    # A cut through a character leaves bytes that stand for nothing. A text that has the
+    # sign for such bytes itself keeps all of them.
+    left = F.make_valid_utf8(F.col("kept").cast("string"))
+    left = F.when(F.contains("text", F.lit("�")), left).otherwise(F.regexp_replace(left, "�", ""))
     text = F.when(changed, left).otherwise(F.col("text"))
     new = {"text": text, "n_chars": F.when(changed, F.length(left)).otherwise(F.col("n_chars"))}
     return cut.select(*(new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col(c) for c in docs.columns))
@@ -67,11 +77,23 @@ def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     )
 
 
+def carrying_extra_columns(stage: Stage) -> Stage:
+    """The same stage for documents with further columns, whatever their names: it doesn't see those names."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        hidden = {c: f"_extra_column_{i}" for i, c in enumerate(docs.columns) if c not in DOCUMENT_COLUMNS}
+        result = stage(spark, docs.withColumnsRenamed(hidden), tables_dir)
+        return result.withColumnsRenamed({name: c for c, name in hidden.items()})
+
+    return run_stage
+
+
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("near_copies", keep_one_of_near_copies),
-    ("repeated_passages", remove_repeated_passages),
-    ("mixture", mix_sources),
+    ("toxicity", carrying_extra_columns(drop_toxic)),
+    ("near_copies", carrying_extra_columns(keep_one_of_near_copies)),
+    ("repeated_passages", carrying_extra_columns(remove_repeated_passages)),
+    ("mixture", carrying_extra_columns(mix_sources)),
     ("tokens", tokenise),
 ]
 
