@@ -69,8 +69,13 @@ def render(turns: DataFrame) -> DataFrame:
 
     A null role is ``unknown``, a null text is empty. Parts count from 0; the text of a
     conversation is that of its parts, one after another.
+
+    A message can't open or close a turn: ``<|`` within a text is written as ``<||``, and
+    a role's signs and spaces as ``_``.
     """
-    line = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("\n<|end|>\n"))
+    role = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[|<>\s]", "_")
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("<||"))
+    line = F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n<|end|>\n"))
     part = F.floor((F.col("position") - 1) / PART_TURNS).cast("int")
     return (
         turns.groupBy("conv_id", part.alias("part"))
