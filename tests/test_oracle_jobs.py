@@ -2,7 +2,7 @@
 
 import pytest
 
-from shiftledger.plans import change_jobs, file_jobs, history_jobs, mart_jobs, payroll_jobs, report_jobs, snapshot_jobs, sql_names
+from shiftledger.plans import books_jobs, change_jobs, file_jobs, history_jobs, mart_jobs, payroll_jobs, report_jobs, snapshot_jobs, sql_names
 from tests.helpers import assert_same_rows
 from tests.oracle import duck_rows
 
@@ -71,6 +71,7 @@ JOBS = {
     "payroll_accrual_by_day": payroll_jobs.payroll_accrual_by_day,
     "hourly_pay_comparison": payroll_jobs.hourly_pay_comparison,
     "peak_presence": payroll_jobs.peak_presence,
+    "month_end_postings": books_jobs.month_end_postings,
     "branch_overtime_cost": report_jobs.branch_overtime_cost,
 }
 
