@@ -1,7 +1,8 @@
 """Perplexity of texts under an interpolated modified Kneser-Ney trigram model.
 
 Counting starts with the trigrams. Each distinct one adds to its context (its first two
-words) and counts once for the pair of its last two, as pairs do for single words. Equal
+words) and counts once for the pair of its last two, as pairs do for single words; only
+the pair that begins a text keeps its count. Equal
 keys are summed before every shuffle, so a frequent word or pair sends at most one entry
 from each task.
 
@@ -14,7 +15,10 @@ them evenly to the shards.
 
 from __future__ import annotations
 
+import mmap
 import os
+import resource
+import sys
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +40,9 @@ SHARD_BYTES = 8 << 20  # of text for each shard of the counts
 HELD_ROWS = 1_000_000  # distinct n-grams that a counting task gathers before it passes them on
 ORDER = 3
 WORDS, CONTEXTS = 0, ORDER  # tables: words, n-grams by their length, and CONTEXTS + length
+# Newer Python versions can map a file without keeping it open. Either way a worker stays below the usual system limits.
+CLOSED_FILES = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+MAPPED_FILES = 30_000 if CLOSED_FILES else resource.getrlimit(resource.RLIMIT_NOFILE)[0] // 2
 ROWS = "shard bigint, words binary, counts binary, figures array<bigint>"
 
 
@@ -122,13 +129,27 @@ def _count(shard_bits: int):
     return run
 
 
-def _store(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array under its final name only when it is complete: tasks may be repeated."""
+def _store(folder: str, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Write sorted keys and their counts as one file, under its final name only when it is complete: tasks may be repeated."""
     os.makedirs(folder, exist_ok=True)
+    counts = counts.astype(np.min_scalar_type(counts.max()))
     part = f"{folder}/{name}.{uuid.uuid4().hex}.part"
     with open(part, "wb") as file:
-        np.save(file, array)
-    os.replace(part, f"{folder}/{name}.npy")
+        for array in (np.array([len(keys), counts.itemsize]), keys, counts):
+            array.tofile(file)
+    os.replace(part, f"{folder}/{name}")
+
+
+@lru_cache(maxsize=MAPPED_FILES)
+def stored_counts(folder: str, name: str) -> tuple[np.ndarray, np.ndarray] | None:
+    """The sorted keys and the counts of one shard of a table, mapped into memory; None if it has no entries."""
+    try:
+        with open(f"{folder}/{name}", "rb") as file:
+            data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **CLOSED_FILES)
+    except FileNotFoundError:
+        return None
+    n, width = np.frombuffer(data, np.int64, 2)
+    return np.frombuffer(data, np.uint64, n, 16), np.frombuffer(data, f"u{width}", offset=16 + 8 * n).reshape(n, -1)
 
 
 def _spectrum(counts: np.ndarray) -> list[int]:
@@ -152,8 +173,7 @@ def _write_shards(folder: str, shard_bits: int):
         else:
             words = words.reshape(len(counts), -1)
             keys, words, counts = _merge(_keys(words), words, counts)
-        _store(folder, f"{table}-{part}-keys", keys)
-        _store(folder, f"{table}-{part}-counts", counts.astype(np.min_scalar_type(counts.max())))
+        _store(folder, f"{table}-{part}", keys, counts)
         if table > CONTEXTS:
             return
         yield pa.RecordBatch.from_arrays(
@@ -163,7 +183,8 @@ def _write_shards(folder: str, shard_bits: int):
         if table > 1:
             contexts = _keys(words[:, :-1])
             yield _dealt(CONTEXTS + table, shard_bits, contexts, contexts, _kinds(counts))
-            yield _dealt(table - 1, shard_bits, _keys(words[:, 1:]), words[:, 1:], np.ones(len(words), np.int64))
+            # Nothing stands before a text's first word, so its pair with BEGIN keeps its own count.
+            yield _dealt(table - 1, shard_bits, _keys(words[:, 1:]), words[:, 1:], np.where(words[:, 1] == BEGIN, counts, 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches):
@@ -214,12 +235,6 @@ def train(docs: DataFrame, text: str = "text") -> TrigramModel:
     )
 
 
-@lru_cache(maxsize=100_000)
-def _mapped(folder: str, name: str) -> np.ndarray | None:
-    path = f"{folder}/{name}.npy"
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
-
-
 def _look_up(model: TrigramModel, table: int, keys: np.ndarray, width: int = 1) -> np.ndarray:
     """Counts of each key; 0 for those that the model lacks."""
     keys, key_of = np.unique(keys, return_inverse=True)
@@ -227,11 +242,12 @@ def _look_up(model: TrigramModel, table: int, keys: np.ndarray, width: int = 1)
     shards = (keys >> np.uint64(64 - model.shard_bits)).astype(np.int64)
     edges = edges_of(shards) if len(keys) else [0]
     for a, b in zip(edges[:-1], edges[1:], strict=True):
-        known = _mapped(model.folder, f"{table}-{shards[a]}-keys")
-        if known is not None:
+        stored = stored_counts(model.folder, f"{table}-{shards[a]}")
+        if stored is not None:
+            known, counts = stored
             at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
             found = np.flatnonzero(known[at] == keys[a:b])
-            out[a + found] = _mapped(model.folder, f"{table}-{shards[a]}-counts")[at[found]].reshape(-1, width)
+            out[a + found] = counts[at[found]]
     return out[key_of]
 
 

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import resource
 from collections import Counter
 from itertools import combinations
 
@@ -137,7 +138,9 @@ def test_scores_are_those_of_all_orders_up_to_trigrams(spark, corpus):
     model = kneser_ney.train(train)
     counts = {3: Counter(g for r in train.collect() for g in grams(r.text))}
     for n in (2, 1):
-        counts[n] = Counter(g[1:] for g in counts[n + 1])
+        counts[n] = Counter()
+        for gram, count in counts[n + 1].items():
+            counts[n][gram[1:]] += count if gram[1] == "<" else 1
     contexts = {n: {} for n in counts}
     for n in counts:
         for gram, count in counts[n].items():
@@ -177,11 +180,23 @@ def test_what_follows_a_frequent_word_is_dealt_to_all_shards(spark):
     model = kneser_ney.train(spark.createDataFrame([(f"the w{i}",) for i in range(2000)], "text string"))
     sizes = {}
     for name in os.listdir(model.folder):
-        if name.endswith("-keys.npy"):
-            sizes.setdefault(name.split("-")[0], []).append(len(np.load(f"{model.folder}/{name}")))
+        sizes.setdefault(name.split("-")[0], []).append(len(kneser_ney.stored_counts(model.folder, name)[0]))
     assert all(max(n) < 0.6 * sum(n) for n in sizes.values() if sum(n) > 1000)
 
 
+def test_more_shards_than_a_process_may_open(scratch):
+    for n in range(400):
+        kneser_ney._store(scratch, f"1-{n}", np.arange(n + 1, dtype=np.uint64), np.arange(n + 1) * 2)
+    limits = resource.getrlimit(resource.RLIMIT_NOFILE)
+    kneser_ney.stored_counts.cache_clear()
+    resource.setrlimit(resource.RLIMIT_NOFILE, (len(os.listdir("/proc/self/fd")) + 250, limits[1]))
+    try:
+        found = [kneser_ney.stored_counts(scratch, f"1-{n}") for n in range(400)]
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, limits)
+    assert all(keys[-1] == n and counts[-1, 0] == 2 * n for n, (keys, counts) in enumerate(found))
+
+
 def test_texts_that_share_a_doc_id_are_all_kept(spark):
     rng = random.Random(13)
     a, b, c, d = (prose(rng, 300) for _ in range(4))
