@@ -145,5 +145,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = train(docs.where(~held_out).select("lang", "text"))
     return identify(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_ambiguous"
     )

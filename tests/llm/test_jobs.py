@@ -130,6 +130,7 @@ def test_classifiers_score_every_row(spark, tables):
     rows = languages.document_languages(spark, folder).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     assert all(0 <= r.score <= 1 and r.held_out == held_out(r.doc_id, 5, 0) for r in rows)
+    assert all(isinstance(r.lang_ambiguous, bool) for r in rows)
     assert {r.doc_id for r in rows if r.lang_pred == "und"} == {i for i, t in enumerate(texts) if not (t or "").strip()}
 
 
