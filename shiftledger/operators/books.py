@@ -41,8 +41,12 @@ def known_spans(staging: DataFrame, key: str, values: Sequence[str]) -> DataFram
 
 
 def _overlap(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on ``keys`` where the spans of both sides overlap; ``since`` and ``until`` are those of the overlap."""
-    both = left.withColumnsRenamed({"since": "_since", "until": "_until"}).join(right, list(keys))
+    """Join on ``keys`` where the spans of both sides overlap; ``since`` and ``until`` are those of the overlap.
+
+    One side has a row for each month of an employee. Spark takes it to be as small as the
+    employees and would broadcast it, so the join is told to shuffle.
+    """
+    both = left.withColumnsRenamed({"since": "_since", "until": "_until"}).join(right.hint("merge"), list(keys))
     since, until = F.greatest("_since", "since"), F.least("_until", "until")  # NULLs are skipped: still known
     return both.where(until.isNull() | (since < until)).withColumns({"since": since, "until": until}).drop("_since", "_until")
 

@@ -43,7 +43,8 @@ def staff_at_the_time(staging: DataFrame, employees: DataFrame, bounds: DataFram
     current = (F.col("first_month").isNull() | (F.col("month_start") >= F.col("first_month"))) & (
         F.col("next_month").isNull() | (F.col("month_start") < F.col("next_month"))
     )
-    return months.join(versions_by_month(staging), "employee_id").where(current).select("employee_id", "month_start", "branch_id", "salary")
+    # Spark takes the months to be as few as the employees and would broadcast them all.
+    return months.hint("merge").join(versions_by_month(staging), "employee_id").where(current).select("employee_id", "month_start", "branch_id", "salary")
 
 
 def cost_per_hour_at_the_time(staff: DataFrame, employees: DataFrame, timesheets: DataFrame) -> DataFrame:

@@ -51,3 +51,17 @@ def test_change_detection_streams_the_stored_table(spark, sf001, capsys):
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin LeftSemi BuildRight" in plan
     assert "GreaterThan(load_date,2023-12-31)" in plan
+
+
+def test_rows_per_month_are_not_broadcast(spark, capsys):
+    from shiftledger.operators.books import _overlap
+    from shiftledger.operators.payroll import staff_at_the_time
+
+    columns = "employee_id bigint, branch_id bigint, salary bigint, join_date date, resign_date date"
+    staging = spark.createDataFrame([], f"{columns}, load_date date, file_name string, line_no bigint")
+    bounds = spark.createDataFrame([], "start_date date, end_date date")
+    spans = spark.createDataFrame([], "employee_id bigint, month_start date, since date, until date")
+    for joined in (_overlap(spans, spans, ["employee_id", "month_start"]), staff_at_the_time(staging, staging.select("employee_id", "branch_id", "salary", "join_date", "resign_date"), bounds)):
+        joined.explain("extended")
+        plan = capsys.readouterr().out
+        assert "strategy=merge" in plan
