@@ -44,3 +44,15 @@ def test_differs_and_strip(spark):
     # Made-up padded text: tabs, a no-break space and a carriage return around the value.
     t = spark.createDataFrame([("\t\u00a0f \r",)], "s string")
     assert t.select(strip_text(F.col("s")).alias("x")).collect()[0].x == "f"
+
+
+def test_tasks_are_sized_for_narrow_rows(spark):
+    from shiftledger.operators.dedup import keep_last
+
+    size, table = "spark.sql.files.maxPartitionBytes", "employee_id bigint, date date"
+    for job in (lambda df: keep_last(df, ["employee_id"], ["date"]),):
+        fresh, own = spark.newSession(), spark.newSession()
+        own.conf.set(size, "5m")
+        for session, expected in ((fresh, "16m"), (own, "5m")):
+            job(session.createDataFrame([], table))
+            assert session.conf.get(size) == expected
