@@ -17,6 +17,7 @@ from shiftledger.operators.hours import employee_daily_hours, employee_monthly_h
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.operators.mart import employee_day_minutes
 from shiftledger.operators.periods import active_months, bound_values, date_bounds, valid_timesheets
+from shiftledger.session import size_tasks_for_narrow_rows
 from shiftledger.sources.tables import MART_COLUMNS, MART_KEY
 
 
@@ -152,6 +153,7 @@ def work_streaks(timesheets: DataFrame) -> DataFrame:
     row_number`` is constant within a run. The window holds one employee's
     distinct dates, which the calendar bounds, however many rows they have.
     """
+    size_tasks_for_narrow_rows(timesheets.sparkSession)
     days = timesheets.where("employee_id IS NOT NULL AND date IS NOT NULL").select("employee_id", "date").distinct()
     w = Window.partitionBy("employee_id").orderBy("date")
     islands = days.withColumn("_island", F.date_sub(F.col("date"), F.row_number().over(w).cast("int")))

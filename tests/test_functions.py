@@ -48,9 +48,10 @@ def test_differs_and_strip(spark):
 
 def test_tasks_are_sized_for_narrow_rows(spark):
     from shiftledger.operators.dedup import keep_last
+    from shiftledger.operators.reports import work_streaks
 
     size, table = "spark.sql.files.maxPartitionBytes", "employee_id bigint, date date"
-    for job in (lambda df: keep_last(df, ["employee_id"], ["date"]),):
+    for job in (lambda df: keep_last(df, ["employee_id"], ["date"]), work_streaks):
         fresh, own = spark.newSession(), spark.newSession()
         own.conf.set(size, "5m")
         for session, expected in ((fresh, "16m"), (own, "5m")):
