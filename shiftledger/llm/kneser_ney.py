@@ -11,6 +11,11 @@ the cluster shares. Workers map these files into memory, so a lookup reads only
 it needs and workers of one machine share them. Lookups are sorted first, and thus walk
 through the arrays in order. Keys are 64-bit hashes of all words of an n-gram, which deal
 them evenly to the shards.
+
+Most n-grams of a large corpus are distinct, and shuffled at once they would take several
+times the room of the texts. So they are counted in parts, by the middle word of a
+trigram, and the shuffled rows of a part are removed before the next one begins. Both
+pairs of a trigram hold its middle word, so a part has all that counts for its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from urllib.parse import urlparse
 
 import numpy as np
@@ -31,12 +36,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.llm.arrow import edges_of, map_batches, whole_groups, with_text_columns
+from shiftledger.llm.storage import save, shuffles_removed_early
 from shiftledger.llm.texts import Block, blocks, mix, word_hashes
 from shiftledger.session import new_run_folder
 from shiftledger.sources.tables import read_table
 
 BEGIN, END = mix(np.array([1001, 1002], dtype=np.uint64))
 SHARD_BYTES = 8 << 20  # of text for each shard of the counts
+SEEN_ONCE = np.array([1, 1, 0, 0])  # figures of a context that one word follows, once
+PART_BITS = 2  # the logarithm of the number of parts that a large corpus is counted in
+PART_SHARD_BITS = 2  # a part has so many shards at least, as a logarithm
+SCORED_BYTES = 4 << 20  # of text whose n-grams are looked up at once
 HELD_ROWS = 1_000_000  # distinct n-grams that a counting task gathers before it passes them on
 ORDER = 3
 WORDS, CONTEXTS = 0, ORDER  # tables: words, n-grams by their length, and CONTEXTS + length
@@ -52,6 +62,7 @@ class TrigramModel:
 
     folder: str
     shard_bits: int
+    part_bits: int
     tokens: int
     vocabulary: int
     discounts: tuple[tuple[float, float, float], ...]  # for n-grams of 1, 2 and 3 words
@@ -78,13 +89,26 @@ def _grams(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _keys(grams: np.ndarray) -> np.ndarray:
-    keys = np.full(len(grams), grams.shape[1], dtype=np.uint64)
-    for words in grams.T:
+def _keys(grams: np.ndarray, part_bits: int, last: int | None = None) -> np.ndarray:
+    """Hashes of n-grams, or of their words before ``last``, that begin with the part of the n-gram's middle word."""
+    used = grams[:, :last]
+    keys = np.full(len(grams), used.shape[1], dtype=np.uint64)
+    for words in used.T:
         keys = mix(keys ^ words)
+    if part_bits:
+        keys = keys >> np.uint64(part_bits) | _parts(grams, part_bits) << np.uint64(64 - part_bits)
     return keys
 
 
+def _parts(grams: np.ndarray, part_bits: int) -> np.ndarray:
+    return _middle(grams) >> np.uint64(64 - part_bits) if part_bits else np.zeros(len(grams), np.uint64)
+
+
+def _middle(grams: np.ndarray) -> np.ndarray:
+    """The middle word of trigrams, which is the first of the pairs that end them."""
+    return grams[:, (grams.shape[1] - 1) // 2]
+
+
 def _merge(keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort by key and sum the counts of equal keys."""
     order = np.argsort(keys, kind="stable")
@@ -98,15 +122,29 @@ def _dealt(table: int, shard_bits: int, keys: np.ndarray, words: np.ndarray, cou
     keys, words, counts = _merge(keys, words, counts)
     shards = (keys >> np.uint64(64 - shard_bits)).astype(np.int64)
     edges = edges_of(shards)
-    parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    columns: list[list[bytes]] = [[], []]
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        part, weights = words[a:b], counts[a:b]
+        if part.ndim > 1 and part.shape[1] > 1:  # equal words side by side compress well
+            order = np.lexsort((part[:, 0], _middle(part)))
+            part, weights = part[order], weights[order]
+        columns[0].append(part.T.tobytes())
+        columns[1].append(weights.T.tobytes())
     return pa.RecordBatch.from_arrays(
-        [pa.array(shards[edges[:-1]] + (table << shard_bits)), pa.array([words[p].tobytes() for p in parts], pa.binary()),
-         pa.array([counts[p].tobytes() for p in parts], pa.binary()), pa.nulls(len(parts), pa.list_(pa.int64()))],
+        [pa.array(shards[edges[:-1]] + (table << shard_bits)), *(pa.array(c, pa.binary()) for c in columns),
+         pa.nulls(len(edges) - 1, pa.list_(pa.int64()))],
         names=["shard", "words", "counts", "figures"],
     )
 
 
-def _count(shard_bits: int):
+def _gathered(column: pa.ChunkedArray, kind: type, width: int) -> np.ndarray:
+    """The rows of several arrays that were stored column by column."""
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind).reshape(width, -1).T for x in column])
+
+
+def _count(shard_bits: int, part_bits: int, part: int):
+    """Count the trigrams with a middle word of one part, and the words of that part."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {WORDS: [], ORDER: []}
 
@@ -120,7 +158,9 @@ def _count(shard_bits: int):
             for block in blocks(batch.column(0)):
                 grams = _grams(*_tokens(block))
                 for table, words in ((WORDS, grams[:, -1:]), (ORDER, grams)):
-                    held[table].append(_merge(_keys(words), words, np.ones(len(words), np.int64)))
+                    words = words[_parts(words, part_bits) == part]
+                    if len(words):
+                        held[table].append(_merge(_keys(words, part_bits), words, np.ones(len(words), np.int64)))
                     if sum(len(k) for k, _, _ in held[table]) > HELD_ROWS:
                         yield from told(table)
         yield from told(WORDS)
@@ -129,27 +169,43 @@ def _count(shard_bits: int):
     return run
 
 
+class StoredCounts:
+    """Rows of counts. Few of them differ, so each different row is stored once, and its number for every key."""
+
+    def __init__(self, numbers: np.ndarray, rows: np.ndarray):
+        self.numbers, self.rows = numbers, rows
+
+    def __getitem__(self, at):
+        keys, *columns = at if isinstance(at, tuple) else (at,)
+        return self.rows[(self.numbers[keys], *columns)]
+
+
 def _store(folder: str, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
     """Write sorted keys and their counts as one file, under its final name only when it is complete: tasks may be repeated."""
     os.makedirs(folder, exist_ok=True)
-    counts = counts.astype(np.min_scalar_type(counts.max()))
+    counts = counts.reshape(len(keys), -1).astype(np.int64)
+    _, first, numbers = np.unique(_keys(counts.view(np.uint64), 0), return_index=True, return_inverse=True)
+    numbers = numbers.astype(np.min_scalar_type(len(first) - 1))
     part = f"{folder}/{name}.{uuid.uuid4().hex}.part"
     with open(part, "wb") as file:
-        for array in (np.array([len(keys), counts.itemsize]), keys, counts):
+        for array in (np.array([len(keys), len(first), counts.shape[1], numbers.itemsize]), keys, counts[first], numbers):
             array.tofile(file)
     os.replace(part, f"{folder}/{name}")
 
 
 @lru_cache(maxsize=MAPPED_FILES)
-def stored_counts(folder: str, name: str) -> tuple[np.ndarray, np.ndarray] | None:
+def stored_counts(folder: str, name: str) -> tuple[np.ndarray, StoredCounts] | None:
     """The sorted keys and the counts of one shard of a table, mapped into memory; None if it has no entries."""
     try:
         with open(f"{folder}/{name}", "rb") as file:
             data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **CLOSED_FILES)
     except FileNotFoundError:
         return None
-    n, width = np.frombuffer(data, np.int64, 2)
-    return np.frombuffer(data, np.uint64, n, 16), np.frombuffer(data, f"u{width}", offset=16 + 8 * n).reshape(n, -1)
+    n, different, columns, width = (int(x) for x in np.frombuffer(data, np.int64, 4))
+    rows_at = 32 + 8 * n
+    rows = np.frombuffer(data, np.int64, different * columns, rows_at).reshape(different, columns)
+    numbers = np.frombuffer(data, f"u{width}", n, rows_at + rows.nbytes)
+    return np.frombuffer(data, np.uint64, n, 32), StoredCounts(numbers, rows)
 
 
 def _spectrum(counts: np.ndarray) -> list[int]:
@@ -162,18 +218,28 @@ def _kinds(counts: np.ndarray) -> np.ndarray:
     return np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64)
 
 
-def _write_shards(folder: str, shard_bits: int):
-    """Write each shard, from rows sorted by shard; pass on its figures, its contexts and the next shorter n-grams."""
+def _write_shards(folder: str, shard_bits: int, part_bits: int, unfinished: int | None = None):
+    """Write each shard, from rows sorted by shard; pass on its figures, its contexts and the next shorter n-grams.
+
+    Shards of the table ``unfinished`` are summed and passed on, since other parts add to them.
+    """
 
     def shard(number: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        table, part = number >> shard_bits, number & ((1 << shard_bits) - 1)
-        words, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("words", np.uint64), ("counts", np.int64)))
+        table, place = number >> shard_bits, number & ((1 << shard_bits) - 1)
         if table > CONTEXTS:
-            keys, _, counts = _merge(words, words, counts.reshape(len(words), -1))
+            words = _gathered(rows["words"], np.uint64, 1)[:, 0]
+            keys, _, counts = _merge(words, words, _gathered(rows["counts"], np.int64, 4))
+            if table == CONTEXTS + ORDER:  # most are seen once, which the pairs tell as well
+                told = (counts != SEEN_ONCE).any(axis=1)
+                keys, counts = keys[told], counts[told]
         else:
-            words = words.reshape(len(counts), -1)
-            keys, words, counts = _merge(_keys(words), words, counts)
-        _store(folder, f"{table}-{part}", keys, counts)
+            words, counts = _gathered(rows["words"], np.uint64, max(table, 1)), _gathered(rows["counts"], np.int64, 1)[:, 0]
+            if table == unfinished:
+                yield _dealt(table, shard_bits, _keys(words, part_bits), words, counts)
+                return
+            keys, words, counts = _merge(_keys(words, part_bits), words, counts)
+        if len(keys):
+            _store(folder, f"{table}-{place}", keys, counts)
         if table > CONTEXTS:
             return
         yield pa.RecordBatch.from_arrays(
@@ -181,10 +247,11 @@ def _write_shards(folder: str, shard_bits: int):
             names=["shard", "words", "counts", "figures"],
         )
         if table > 1:
-            contexts = _keys(words[:, :-1])
+            contexts = _keys(words, part_bits, -1)
             yield _dealt(CONTEXTS + table, shard_bits, contexts, contexts, _kinds(counts))
             # Nothing stands before a text's first word, so its pair with BEGIN keeps its own count.
-            yield _dealt(table - 1, shard_bits, _keys(words[:, 1:]), words[:, 1:], np.where(words[:, 1] == BEGIN, counts, 1))
+            shorter = words[:, 1:]
+            yield _dealt(table - 1, shard_bits, _keys(shorter, part_bits), shorter, np.where(words[:, 1] == BEGIN, counts, 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches):
@@ -220,17 +287,28 @@ def train(docs: DataFrame, text: str = "text") -> TrigramModel:
         raise ValueError(f"workers can't map files of {root.geturl()} into memory")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = max(1, int(size // SHARD_BYTES).bit_length())
-    rows = map_batches(docs.select(F.col(text).cast("string")), _count(bits), ROWS)
-    for _ in range(ORDER):
-        rows = rows.repartition(1 << bits, "shard").sortWithinPartitions("shard").transform(map_batches, _write_shards(root.path, bits), ROWS)
-    # The last contexts are those of pairs: they are written along with the single words.
+    part_bits = min(PART_BITS, max(0, bits - PART_SHARD_BITS))
+
+    def write(rows: DataFrame, unfinished: int | None = None) -> DataFrame:
+        rows = rows.repartition(1 << (bits - part_bits), "shard").sortWithinPartitions("shard")
+        return map_batches(rows, _write_shards(root.path, bits, part_bits, unfinished), ROWS)
+
+    summed = []
+    with shuffles_removed_early(spark):
+        for part in range(1 << part_bits):
+            rows = map_batches(docs.select(F.col(text).cast("string")), _count(bits, part_bits, part), ROWS)
+            for _ in range(ORDER):
+                rows = write(rows, unfinished=1)
+            summed.append(save(rows, "ngram-sums"))
+    # Single words follow pairs of all parts, so they are written last.
+    rows = write(reduce(DataFrame.union, summed))
     told = rows.select([F.col("figures")[i].alias(str(i)) for i in range(7)])
     figures = {k: [0] * 6 for k in range(ORDER + 1)}
     for table, *sums in told.groupBy("0").agg(*(F.sum(str(i)) for i in range(1, 7))).collect():
         figures[table] = sums
     words, places, ones, twos, *_ = figures[1]
     return TrigramModel(
-        root.path, bits, figures[WORDS][1], figures[WORDS][0], tuple(_discounts(*figures[k][2:]) for k in range(1, ORDER + 1)),
+        root.path, bits, part_bits, figures[WORDS][1], figures[WORDS][0], tuple(_discounts(*figures[k][2:]) for k in range(1, ORDER + 1)),
         (places, ones, twos, words - ones - twos),
     )
 
@@ -262,22 +340,35 @@ def score(docs: DataFrame, model: TrigramModel, text: str = "text") -> DataFrame
     ``log10_probability``, ``log10_unigram`` and ``perplexity``. A null text is empty.
     """
 
+    def seen_before(grams: np.ndarray, begins: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Figures of the trigrams' contexts; ``pairs`` has the counts of the pairs that end with each token."""
+        seen = _look_up(model, CONTEXTS + ORDER, _keys(grams, model.part_bits, -1), 4)
+        known = np.roll(pairs, 1) > 0
+        known[begins[:-1]] = model.tokens > 0
+        seen[known & (seen[:, 0] == 0)] = SEEN_ONCE
+        return seen
+
     def judge(tokens: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         grams = _grams(tokens, begins)
-        counts = _look_up(model, WORDS, _keys(grams[:, -1:]))[:, 0]
+        counts = _look_up(model, WORDS, _keys(grams[:, -1:], model.part_bits))[:, 0]
         unigram = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
         chance = np.full(len(tokens), 1 / (model.vocabulary + 1))
+        found = counts
         for n, discounts in enumerate(model.discounts, 1):
             words = grams[:, ORDER - n :]
-            seen = _look_up(model, CONTEXTS + n, _keys(words[:, :-1]), 4) if n > 1 else np.array([model.places])
+            if n == ORDER:
+                seen = seen_before(words, begins, found)
+            else:
+                seen = _look_up(model, CONTEXTS + n, _keys(words, model.part_bits, -1), 4) if n > 1 else np.array([model.places])
+            found = _look_up(model, n, _keys(words, model.part_bits))[:, 0]
             total = np.maximum(seen[:, 0], 1)
             backoff = np.where(seen[:, 0] > 0, seen[:, 1:] @ np.array(discounts) / total, 1.0)
-            chance = _discount(_look_up(model, n, _keys(words))[:, 0], discounts) / total + backoff * chance
+            chance = _discount(found, discounts) / total + backoff * chance
         return counts > 0, unigram, np.log10(chance)
 
     def compute(column: pa.Array) -> list[pa.Array]:
         columns: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(4)]
-        for block in blocks(column):
+        for block in blocks(column, SCORED_BYTES):
             tokens, begins = _tokens(block)
             columns[0].append(np.diff(begins))
             for out, values in zip(columns[1:], judge(tokens, begins), strict=True):

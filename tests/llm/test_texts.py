@@ -160,6 +160,29 @@ def test_scores_are_those_of_all_orders_up_to_trigrams(spark, corpus):
         assert r.log10_probability == pytest.approx(sum(math.log10(chance(g)) for g in grams(r.text))), r.doc_id
 
 
+def test_counting_in_parts_changes_no_score(spark, corpus, monkeypatch):
+    def scores(model):
+        return {r.doc_id: (r.n_known, r.log10_unigram, r.log10_probability) for r in kneser_ney.score(corpus, model).collect()}
+
+    train = corpus.where("doc_id % 2 = 0")
+    whole = kneser_ney.train(train)
+    monkeypatch.setattr(kneser_ney, "SHARD_BYTES", 1000)
+    parts = kneser_ney.train(train)
+    assert (whole.part_bits, parts.part_bits) == (0, 2)
+    assert (parts.tokens, parts.vocabulary, parts.discounts, parts.places) == (whole.tokens, whole.vocabulary, whole.discounts, whole.places)
+    expected = scores(whole)
+    assert all(found == pytest.approx(expected[i]) for i, found in scores(parts).items())
+
+
+def test_stored_counts_take_little_more_room_than_their_keys(scratch):
+    counts = np.ones((100_000, 4), dtype=np.int64)
+    counts[7] = 10**12
+    kneser_ney._store(scratch, "6-0", np.arange(100_000, dtype=np.uint64), counts)
+    assert os.path.getsize(f"{scratch}/6-0") < 100_000 * 9.1
+    _, stored = kneser_ney.stored_counts(scratch, "6-0")
+    assert (stored[np.arange(100_000)] == counts).all()
+
+
 def test_a_word_is_judged_by_the_two_before_it(spark):
     docs = spark.createDataFrame([("a x p",), ("b x q",)] * 5 + [("a x q",)], "text string")
     found = {r.text: r.log10_probability for r in kneser_ney.score(docs, kneser_ney.train(docs.where("text <> 'a x q'"))).collect()}
