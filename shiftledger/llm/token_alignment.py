@@ -5,10 +5,10 @@ the texts are cut into groups: the smallest stretches that both tokenizers encod
 their own. Every token of a group is linked with every token of the other side. How many
 documents link two ids tells which tokens of the vocabularies stand for each other.
 
-Within a task this is a pipeline of Arrow tables: the token lists are flattened, running
-sums per document turn their lengths into ends, a hash join on document and end finds the
-common ends, and further joins and groupings make and count the links. Spark adds up the
-partial counts of the tasks.
+Within a task this works on flat arrays of all tokens: running sums turn their lengths into
+ends, which ascend, so a search in one side's ends finds the common ones. Joins and groupings
+of Arrow tables make and count the links of larger groups. Spark adds up the partial counts of
+the tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -74,20 +75,28 @@ def _lists(offsets: np.ndarray, values: pa.Array) -> pa.Array:
 
 
 def _edges(counts: np.ndarray) -> np.ndarray:
-    return np.append(0, np.cumsum(counts))
+    return np.append(0, np.cumsum(counts, dtype=np.int64))
 
 
 def _token_lists(found: list[list[int]]) -> pa.Array:
-    return pa.array(found, pa.large_list(pa.int32()))
+    ids = array("i")
+    for tokens in found:
+        ids.fromlist(tokens)
+    return _lists(_edges([len(tokens) for tokens in found]), pa.array(np.array(ids, np.int32)))
 
 
-def _ends(tokens: pa.Array, token_bytes: pa.Array) -> pa.Table:
-    """Each token's place in the whole column, and its document and end as one key."""
-    document = pc.list_parent_indices(tokens)
-    total = pc.cumulative_sum(pc.binary_length(token_bytes).take(pc.list_flatten(tokens)).cast(pa.int64()))
-    before = pa.array(np.append(0, total.to_numpy())[tokens.offsets.to_numpy()]).take(document)
-    key = pc.add(pc.shift_left(document, pa.scalar(40, pa.int64())), pc.subtract(total, before))
-    return pa.table({"key": key, "place": np.arange(len(document))})
+def _joined(tokens: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    """The bytes that each list of tokens spells. Taken one after another, they are joined already."""
+    if not len(tokens.values):
+        return pa.array([b""] * len(tokens), pa.large_binary())
+    _, ends, data = token_bytes.take(tokens.values).buffers()
+    ends = np.frombuffer(ends, np.int64)[tokens.offsets.to_numpy()]
+    return pa.Array.from_buffers(pa.large_binary(), len(tokens), [None, pa.py_buffer(ends), data])
+
+
+def _ends(ids: pa.Array, token_bytes: pa.Array) -> np.ndarray:
+    """Where each token ends in the bytes of all tokens."""
+    return np.cumsum(pc.binary_length(token_bytes).to_numpy()[ids.to_numpy()])
 
 
 def _kinds(ids: pa.Array, group: np.ndarray, name: str) -> pa.Table:
@@ -125,15 +134,17 @@ def _align(column: pa.Array, codecs: Codecs) -> list[pa.Array]:
     spelt = pc.binary_join_element_wise(pa.scalar(b"", pa.large_binary()), texts, pa.scalar(b" ", pa.large_binary()))
     same = pc.greater(pc.binary_length(texts), 0)
     for tokens, token_bytes in ((a, codecs.a_bytes), (b, codecs.b_bytes)):
-        joined = pc.binary_join(_lists(tokens.offsets.to_numpy(), token_bytes.take(tokens.values)), pa.scalar(b"", pa.large_binary()))
-        same = pc.and_(same, pc.equal(joined, spelt))
+        same = pc.and_(same, pc.equal(_joined(tokens, token_bytes), spelt))
     kept = np.flatnonzero(same.to_numpy(zero_copy_only=False))
     a, b = a.take(pa.array(kept)), b.take(pa.array(kept))
 
-    common = _ends(a, codecs.a_bytes).join(_ends(b, codecs.b_bytes), "key", right_suffix="_b", join_type="inner", use_threads=False).sort_by("place")
-    n_a, n_b = (np.diff(common[c].to_numpy(), prepend=-1) for c in ("place", "place_b"))
-    document = kept[common["key"].to_numpy() >> 40]
     a_ids, b_ids = pc.list_flatten(a), pc.list_flatten(b)
+    # Both sides spell the same bytes, document after document, so equal ends are in the same document.
+    a_ends, b_ends = _ends(a_ids, codecs.a_bytes), _ends(b_ids, codecs.b_bytes)
+    at = np.searchsorted(b_ends, a_ends)
+    places = np.flatnonzero(b_ends[at] == a_ends)
+    n_a, n_b = np.diff(places, prepend=-1), np.diff(at[places], prepend=-1)
+    document = kept[pc.list_parent_indices(a).to_numpy()[places]]
     sides = [pc.binary_join(_lists(_edges(n), ids.cast(pa.large_string())), pa.scalar(",", pa.large_string())) for n, ids in ((n_a, a_ids), (n_b, b_ids))]
     n_groups = np.bincount(document, minlength=len(column))
     groups = pc.binary_join(_lists(_edges(n_groups), pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))), pa.scalar(";", pa.large_string()))

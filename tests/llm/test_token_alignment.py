@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from shiftledger.llm import token_alignment
@@ -93,6 +94,15 @@ def test_report_of_stored_tables(spark, texts, scratch):
     assert {r[0]: tuple(r[1:]) for r in found} == expected(texts)
 
 
+def test_bytes_of_neighbouring_tokens_are_joined_without_a_copy():
+    spelt = pa.array([b"ab", b"c", b"d"], pa.large_binary())
+    tokens = token_alignment._token_lists([[0, 1], [], [2, 2, 0]])
+    joined = token_alignment._joined(tokens, spelt)
+    assert joined.to_pylist() == [b"abc", b"", b"ddab"]
+    assert joined.buffers()[2].size == len(b"abcddab")
+    assert token_alignment._joined(token_alignment._token_lists([[], []]), spelt).to_pylist() == [b"", b""]
+
+
 def test_no_documents(spark, texts):
     docs = spark.createDataFrame(texts[:1], "doc_id long, text string").limit(0)
     assert token_alignment.with_link_counts(token_alignment.align(docs)).count() == 0
