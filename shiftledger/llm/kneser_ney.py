@@ -16,6 +16,8 @@ Most n-grams of a large corpus are distinct, and shuffled at once they would tak
 times the room of the texts. So they are counted in parts, by the middle word of a
 trigram, and the shuffled rows of a part are removed before the next one begins. Both
 pairs of a trigram hold its middle word, so a part has all that counts for its pairs.
+Trigrams are dealt to the shard of their last two words. It has all that counts for
+these pairs too, which therefore need no shuffle of their own.
 """
 
 from __future__ import annotations
@@ -48,6 +50,7 @@ PART_BITS = 2  # the logarithm of the number of parts that a large corpus is cou
 PART_SHARD_BITS = 2  # a part has so many shards at least, as a logarithm
 SCORED_BYTES = 4 << 20  # of text whose n-grams are looked up at once
 HELD_ROWS = 1_000_000  # distinct n-grams that a counting task gathers before it passes them on
+PACKING = pa.Codec("zstd", compression_level=3)  # finds equal words further apart than Spark's own compression
 ORDER = 3
 WORDS, CONTEXTS = 0, ORDER  # tables: words, n-grams by their length, and CONTEXTS + length
 # Newer Python versions can map a file without keeping it open. Either way a worker stays below the usual system limits.
@@ -100,6 +103,12 @@ def _keys(grams: np.ndarray, part_bits: int, last: int | None = None) -> np.ndar
     return keys
 
 
+def _trigram_keys(grams: np.ndarray, shard_bits: int, part_bits: int) -> np.ndarray:
+    """Hashes of trigrams that begin with the shard of the pair of their last two words."""
+    rest = np.uint64(64 - shard_bits)
+    return _keys(grams[:, 1:], part_bits) >> rest << rest | _keys(grams, 0) >> np.uint64(shard_bits)
+
+
 def _parts(grams: np.ndarray, part_bits: int) -> np.ndarray:
     return _middle(grams) >> np.uint64(64 - part_bits) if part_bits else np.zeros(len(grams), np.uint64)
 
@@ -126,10 +135,10 @@ def _dealt(table: int, shard_bits: int, keys: np.ndarray, words: np.ndarray, cou
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         part, weights = words[a:b], counts[a:b]
         if part.ndim > 1 and part.shape[1] > 1:  # equal words side by side compress well
-            order = np.lexsort((part[:, 0], _middle(part)))
+            order = np.lexsort((part[:, -1], _middle(part)))
             part, weights = part[order], weights[order]
-        columns[0].append(part.T.tobytes())
-        columns[1].append(weights.T.tobytes())
+        for column, values in zip(columns, (part, weights), strict=True):
+            column.append(PACKING.compress(values.T.tobytes(), asbytes=True))
     return pa.RecordBatch.from_arrays(
         [pa.array(shards[edges[:-1]] + (table << shard_bits)), *(pa.array(c, pa.binary()) for c in columns),
          pa.nulls(len(edges) - 1, pa.list_(pa.int64()))],
@@ -139,7 +148,8 @@ def _dealt(table: int, shard_bits: int, keys: np.ndarray, words: np.ndarray, cou
 
 def _gathered(column: pa.ChunkedArray, kind: type, width: int) -> np.ndarray:
     """The rows of several arrays that were stored column by column."""
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind).reshape(width, -1).T for x in column])
+    packed = (pa.CompressedInputStream(pa.BufferReader(x.as_buffer()), PACKING.name) for x in column)
+    return np.concatenate([np.frombuffer(x.read(), kind).reshape(width, -1).T for x in packed])
 
 
 def _count(shard_bits: int, part_bits: int, part: int):
@@ -160,7 +170,8 @@ def _count(shard_bits: int, part_bits: int, part: int):
                 for table, words in ((WORDS, grams[:, -1:]), (ORDER, grams)):
                     words = words[_parts(words, part_bits) == part]
                     if len(words):
-                        held[table].append(_merge(_keys(words, part_bits), words, np.ones(len(words), np.int64)))
+                        keys = _keys(words, part_bits) if table == WORDS else _trigram_keys(words, shard_bits, part_bits)
+                        held[table].append(_merge(keys, words, np.ones(len(words), np.int64)))
                     if sum(len(k) for k, _, _ in held[table]) > HELD_ROWS:
                         yield from told(table)
         yield from told(WORDS)
@@ -232,26 +243,34 @@ def _write_shards(folder: str, shard_bits: int, part_bits: int, unfinished: int
             if table == CONTEXTS + ORDER:  # most are seen once, which the pairs tell as well
                 told = (counts != SEEN_ONCE).any(axis=1)
                 keys, counts = keys[told], counts[told]
+            if len(keys):
+                _store(folder, f"{table}-{place}", keys, counts)
+            return
+        words, counts = _gathered(rows["words"], np.uint64, max(table, 1)), _gathered(rows["counts"], np.int64, 1)[:, 0]
+        if table == unfinished:
+            yield _dealt(table, shard_bits, _keys(words, part_bits), words, counts)
         else:
-            words, counts = _gathered(rows["words"], np.uint64, max(table, 1)), _gathered(rows["counts"], np.int64, 1)[:, 0]
-            if table == unfinished:
-                yield _dealt(table, shard_bits, _keys(words, part_bits), words, counts)
-                return
-            keys, words, counts = _merge(_keys(words, part_bits), words, counts)
+            yield from counted(table, place, words, counts)
+
+    def counted(table: int, place: int, words: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys = _trigram_keys(words, shard_bits, part_bits) if table == ORDER else _keys(words, part_bits)
+        keys, words, counts = _merge(keys, words, counts)
         if len(keys):
             _store(folder, f"{table}-{place}", keys, counts)
-        if table > CONTEXTS:
-            return
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([[table, *_spectrum(counts)]], pa.list_(pa.int64()))],
+            [pa.array([(table << shard_bits) + place]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()),
+             pa.array([[table, *_spectrum(counts)]], pa.list_(pa.int64()))],
             names=["shard", "words", "counts", "figures"],
         )
         if table > 1:
             contexts = _keys(words, part_bits, -1)
             yield _dealt(CONTEXTS + table, shard_bits, contexts, contexts, _kinds(counts))
             # Nothing stands before a text's first word, so its pair with BEGIN keeps its own count.
-            shorter = words[:, 1:]
-            yield _dealt(table - 1, shard_bits, _keys(shorter, part_bits), shorter, np.where(words[:, 1] == BEGIN, counts, 1))
+            shorter, counts = words[:, 1:], np.where(words[:, 1] == BEGIN, counts, 1)
+            if table == ORDER:
+                yield from counted(table - 1, place, shorter, counts)
+            else:
+                yield _dealt(table - 1, shard_bits, _keys(shorter, part_bits), shorter, counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches):
@@ -297,7 +316,7 @@ def train(docs: DataFrame, text: str = "text") -> TrigramModel:
     with shuffles_removed_early(spark):
         for part in range(1 << part_bits):
             rows = map_batches(docs.select(F.col(text).cast("string")), _count(bits, part_bits, part), ROWS)
-            for _ in range(ORDER):
+            for _ in ("n-grams", "their contexts"):
                 rows = write(rows, unfinished=1)
             summed.append(save(rows, "ngram-sums"))
     # Single words follow pairs of all parts, so they are written last.
@@ -313,9 +332,14 @@ def train(docs: DataFrame, text: str = "text") -> TrigramModel:
     )
 
 
-def _look_up(model: TrigramModel, table: int, keys: np.ndarray, width: int = 1) -> np.ndarray:
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each key among them."""
+    return np.unique(keys, return_inverse=True)
+
+
+def _look_up(model: TrigramModel, table: int, distinct: tuple[np.ndarray, np.ndarray], width: int = 1) -> np.ndarray:
     """Counts of each key; 0 for those that the model lacks."""
-    keys, key_of = np.unique(keys, return_inverse=True)
+    keys, key_of = distinct
     out = np.zeros((len(keys), width), dtype=np.int64)
     shards = (keys >> np.uint64(64 - model.shard_bits)).astype(np.int64)
     edges = edges_of(shards) if len(keys) else [0]
@@ -340,27 +364,37 @@ def score(docs: DataFrame, model: TrigramModel, text: str = "text") -> DataFrame
     ``log10_probability``, ``log10_unigram`` and ``perplexity``. A null text is empty.
     """
 
-    def seen_before(grams: np.ndarray, begins: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Figures of the trigrams' contexts; ``pairs`` has the counts of the pairs that end with each token."""
-        seen = _look_up(model, CONTEXTS + ORDER, _keys(grams, model.part_bits, -1), 4)
-        known = np.roll(pairs, 1) > 0
+    begin = _distinct(_keys(np.array([[BEGIN]]), model.part_bits))
+
+    def seen_before(n: int, grams: np.ndarray, begins: np.ndarray, words: tuple[np.ndarray, np.ndarray], shorter: np.ndarray) -> np.ndarray:
+        """Figures of the contexts of n-grams; ``shorter`` has the counts of the next shorter ones that end with each token."""
+        if n == 1:
+            return np.array([model.places])
+        if n == 2:  # the context is the word before
+            seen = np.roll(_look_up(model, CONTEXTS + n, words, 4), 1, axis=0)
+            seen[begins[:-1]] = _look_up(model, CONTEXTS + n, begin, 4)
+            return seen
+        seen = _look_up(model, CONTEXTS + n, _distinct(_keys(grams, model.part_bits, -1)), 4)
+        known = np.roll(shorter, 1) > 0
         known[begins[:-1]] = model.tokens > 0
         seen[known & (seen[:, 0] == 0)] = SEEN_ONCE
         return seen
 
     def judge(tokens: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         grams = _grams(tokens, begins)
-        counts = _look_up(model, WORDS, _keys(grams[:, -1:], model.part_bits))[:, 0]
+        words = _distinct(_keys(grams[:, -1:], model.part_bits))
+        counts = _look_up(model, WORDS, words)[:, 0]
         unigram = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
         chance = np.full(len(tokens), 1 / (model.vocabulary + 1))
+        keys = {
+            1: lambda: words,
+            2: lambda: _distinct(_keys(grams[:, 1:], model.part_bits)),
+            ORDER: lambda: _distinct(_trigram_keys(grams, model.shard_bits, model.part_bits)),
+        }
         found = counts
         for n, discounts in enumerate(model.discounts, 1):
-            words = grams[:, ORDER - n :]
-            if n == ORDER:
-                seen = seen_before(words, begins, found)
-            else:
-                seen = _look_up(model, CONTEXTS + n, _keys(words, model.part_bits, -1), 4) if n > 1 else np.array([model.places])
-            found = _look_up(model, n, _keys(words, model.part_bits))[:, 0]
+            seen = seen_before(n, grams, begins, words, found)
+            found = _look_up(model, n, keys[n]())[:, 0]
             total = np.maximum(seen[:, 0], 1)
             backoff = np.where(seen[:, 0] > 0, seen[:, 1:] @ np.array(discounts) / total, 1.0)
             chance = _discount(found, discounts) / total + backoff * chance

@@ -174,6 +174,15 @@ def test_counting_in_parts_changes_no_score(spark, corpus, monkeypatch):
     assert all(found == pytest.approx(expected[i]) for i, found in scores(parts).items())
 
 
+def test_a_shard_of_trigrams_has_the_whole_counts_of_their_pairs():
+    words = kneser_ney.mix(np.arange(1, 13, dtype=np.uint64)).reshape(4, 3)
+    grams = np.concatenate([words, words[[1, 2, 3, 0], :1]], axis=1)[:, [3, 1, 2]]  # the same pairs after other words
+    both = np.concatenate([words, grams])
+    keys, pairs = kneser_ney._trigram_keys(both, 5, 2), kneser_ney._keys(both[:, 1:], 2)
+    assert len(set(keys.tolist())) == 8 and len(set(pairs.tolist())) == 4
+    assert (keys >> np.uint64(59) == pairs >> np.uint64(59)).all()
+
+
 def test_stored_counts_take_little_more_room_than_their_keys(scratch):
     counts = np.ones((100_000, 4), dtype=np.int64)
     counts[7] = 10**12
